@@ -16,6 +16,7 @@ fold is sequential.  No message is ever paired with more than one row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -72,10 +73,12 @@ def checked_dictionary(first_words: DataFrame) -> Dictionary:
 
 
 def _entries_with_masks(first_words: DataFrame) -> DataFrame:
+    has_batch = "first_batch" in first_words.columns
     return dictionary_entries(first_words).select(
         F.transform(
             "entries",
             lambda e: F.struct(
+                (e["first_batch"] if has_batch else F.lit(None).cast("bigint")).alias("first_batch"),
                 e["first_seq"].alias("first_seq"),
                 e["word"].alias("word"),
                 F.repeat(F.lit("*"), F.char_length(e["word"])).alias("mask"),
@@ -84,10 +87,20 @@ def _entries_with_masks(first_words: DataFrame) -> DataFrame:
     )
 
 
-def _applicable(asof_seq: Column | None) -> Column:
-    if asof_seq is None:
+Applies = Callable[[Column], Column]
+
+
+def _applicable(asof: bool | Applies) -> Column:
+    """The dictionary entries that apply to the current row.
+
+    ``True`` keeps words first seen before the row's ``seq``, ``False``
+    keeps all words, and a function of the entry struct decides itself.
+    """
+    if asof is False:
         return F.col("_dict")
-    return F.filter("_dict", lambda w: w["first_seq"] < asof_seq)
+    if asof is True:
+        return F.filter("_dict", lambda w: w["first_seq"] < F.col("seq"))
+    return F.filter("_dict", asof)
 
 
 def _fold(body: Column, words: Column) -> Column:
@@ -111,7 +124,7 @@ def _fold_with_hits(body: Column, hits: Column, words: Column) -> Column:
 def mask_bodies(
     messages: DataFrame,
     dictionary: Dictionary,
-    asof: bool,
+    asof: bool | Applies,
     only_when: Column | None = None,
     body_col: str = "body",
     out_col: str = "body",
@@ -119,14 +132,15 @@ def mask_bodies(
     """Replace ``out_col`` with ``body_col`` masked by the dictionary.
 
     With ``asof`` a word applies to a message only when its first seq is
-    smaller than the message's ``seq``.  ``only_when`` restricts masking to
+    smaller than the message's ``seq``; a function of the dictionary entry
+    (``first_batch, first_seq, word, mask``) can decide instead.  ``only_when`` restricts masking to
     rows where it holds (other rows get a null ``out_col``).
     """
     out = messages.withColumn("_masked", F.col(body_col))
     for chunk in dictionary.chunks:
         # One-row broadcast: each message meets exactly one dictionary row.
         dict_row = F.broadcast(_entries_with_masks(chunk))
-        folded = _fold(F.col("_masked"), _applicable(F.col("seq") if asof else None))
+        folded = _fold(F.col("_masked"), _applicable(asof))
         if only_when is not None:
             folded = F.when(only_when, folded)
         out = out.crossJoin(dict_row).withColumn("_masked", folded).drop("_dict")
@@ -136,13 +150,12 @@ def mask_bodies(
     return out.select([F.col("_masked").alias(c) if c == out_col else F.col(c) for c in names])
 
 
-def mask_with_hits(messages: DataFrame, dictionary: Dictionary, asof: bool) -> DataFrame:
+def mask_with_hits(messages: DataFrame, dictionary: Dictionary, asof: bool | Applies) -> DataFrame:
     """Mask ``body`` and add ``hits``: the words whose step changed it."""
     out = messages.withColumn("_acc", F.struct(F.col("body").alias("text"), F.array().cast("array<string>").alias("hits")))
     for chunk in dictionary.chunks:
         dict_row = F.broadcast(_entries_with_masks(chunk))
-        words = _applicable(F.col("seq") if asof else None)
-        folded = _fold_with_hits(F.col("_acc.text"), F.col("_acc.hits"), words)
+        folded = _fold_with_hits(F.col("_acc.text"), F.col("_acc.hits"), _applicable(asof))
         out = out.crossJoin(dict_row).withColumn("_acc", folded).drop("_dict")
     return out.withColumn("body", F.col("_acc.text")).withColumn("hits", F.col("_acc.hits")).drop("_acc")
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatsieve.schemas import FIRST_WORD
 
@@ -48,14 +49,19 @@ def blocked_by_lists(pairs: DataFrame) -> DataFrame:
 
 
 def dictionary_entries(first_words: DataFrame) -> DataFrame:
-    """The dictionary as one row holding ``entries``, sorted by first seq.
+    """The dictionary as one row holding ``entries``, sorted by first arrival.
 
-    Each entry is ``struct(first_seq, word)``; struct order sorts by
-    ``first_seq`` and then by word in code-point order.  An empty input still
-    gives one row with an empty array.
+    Each entry is ``struct(first_seq, word)``, or ``struct(first_batch,
+    first_seq, word)`` when the rows record the micro-batch that first
+    carried the word; struct order sorts by those fields in turn, words in
+    code-point order last.  An empty input still gives one row with an empty
+    array.
     """
-    entries = F.array_sort(F.collect_list(F.struct("first_seq", "word")))
-    return first_words.agg(F.coalesce(entries, F.array().cast("array<struct<first_seq:bigint,word:string>>")).alias("entries"))
+    fields = ["first_batch", "first_seq", "word"] if "first_batch" in first_words.columns else ["first_seq", "word"]
+    entries = F.array_sort(F.collect_list(F.struct(*fields)))
+    entry_type = T.StructType([T.StructField(f, first_words.schema[f].dataType) for f in fields])
+    empty = F.array().cast(T.ArrayType(entry_type))
+    return first_words.agg(F.coalesce(entries, empty).alias("entries"))
 
 
 def word_list(first_words: DataFrame) -> DataFrame:
@@ -96,13 +102,16 @@ def block_list_history(blocks: DataFrame) -> DataFrame:
     )
 
 
-def word_list_history(words: DataFrame) -> DataFrame:
+def word_list_history(words: DataFrame, first_words: DataFrame | None = None) -> DataFrame:
     """For every word event, the whole dictionary right after it.
 
-    The dictionary is one row of bounded size (see ``masking.checked``), so
+    ``first_words`` defaults to the first-seen table of ``words``.  The
+    dictionary is one row of bounded size (the masking budget checks it), so
     it is broadcast to the events, which stay where they are.
     """
-    entries = F.broadcast(dictionary_entries(first_word_events(words)))
+    if first_words is None:
+        first_words = first_word_events(words)
+    entries = F.broadcast(dictionary_entries(first_words))
     known = F.size(F.filter("entries", lambda e: e["first_seq"] <= F.col("seq")))
     return words.select("seq").crossJoin(entries).select(
         "seq", F.transform(F.slice("entries", 1, known), lambda e: e["word"]).alias("words")

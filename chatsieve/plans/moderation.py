@@ -43,8 +43,14 @@ def decode_archives(spark: SparkSession, archive_dir: str) -> Decoded:
 
 def moderate(messages: DataFrame, blocks: DataFrame, words: DataFrame, asof: bool = True) -> DataFrame:
     """Delivered messages, masked; blocked ones left out (``MESSAGE`` schema)."""
-    pairs = rules.first_block_events(blocks)
-    dictionary = masking.checked_dictionary(rules.first_word_events(words))
+    return moderate_with_rules(messages, rules.first_block_events(blocks), rules.first_word_events(words), asof)
+
+
+def moderate_with_rules(
+    messages: DataFrame, pairs: DataFrame, first_words: DataFrame, asof: bool = True
+) -> DataFrame:
+    """:func:`moderate` against first-seen rule tables that are already built."""
+    dictionary = masking.checked_dictionary(first_words.select("word", "first_seq"))
     kept = blocking.drop_blocked(messages, pairs, asof)
     return masking.mask_bodies(kept, dictionary, asof)
 
