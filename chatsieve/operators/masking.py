@@ -108,19 +108,42 @@ def _fold(body: Column, words: Column) -> Column:
 
 
 def _fold_with_hits(body: Column, hits: Column, words: Column) -> Column:
-    """Fold that also records the words whose own step changed the text."""
+    """Fold that also records the words whose own step changed the text.
+
+    A step changes the text exactly when the word occurs in it and differs
+    from its own mask (a word of only ``*`` leaves the text as it is), so
+    the common miss costs one scan and allocates nothing.
+    """
 
     def step(acc, w):
-        after = F.replace(acc["text"], w["word"], w["mask"])
-        return F.struct(
-            after.alias("text"),
-            F.when(after != acc["text"], F.array_append(acc["hits"], w["word"])).otherwise(acc["hits"]).alias("hits"),
-        )
+        hit = F.contains(acc["text"], w["word"]) & (w["word"] != w["mask"])
+        return F.when(
+            hit,
+            F.struct(
+                F.replace(acc["text"], w["word"], w["mask"]).alias("text"),
+                F.array_append(acc["hits"], w["word"]).alias("hits"),
+            ),
+        ).otherwise(acc)
 
     start = F.struct(body.alias("text"), hits.alias("hits"))
     return F.aggregate(words, start, step)
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread rows over at least the session's parallelism before masking.
+
+    Masking costs CPU per row, so a plan whose input arrives in fewer
+    partitions than there are cores (a small file read as one split, or a
+    broadcast join that kept the scan's partitioning) is redistributed
+    round-robin first.  Inputs already split finer are left alone, so large
+    inputs pay no extra shuffle.
+    """
+    target = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < target:
+        return messages.repartition(target)
+    return messages
+
+
 def mask_bodies(
     messages: DataFrame,
     dictionary: Dictionary,
@@ -136,7 +159,7 @@ def mask_bodies(
     (``first_batch, first_seq, word, mask``) can decide instead.  ``only_when`` restricts masking to
     rows where it holds (other rows get a null ``out_col``).
     """
-    out = messages.withColumn("_masked", F.col(body_col))
+    out = spread(messages).withColumn("_masked", F.col(body_col))
     for chunk in dictionary.chunks:
         # One-row broadcast: each message meets exactly one dictionary row.
         dict_row = F.broadcast(_entries_with_masks(chunk))
@@ -152,7 +175,9 @@ def mask_bodies(
 
 def mask_with_hits(messages: DataFrame, dictionary: Dictionary, asof: bool | Applies) -> DataFrame:
     """Mask ``body`` and add ``hits``: the words whose step changed it."""
-    out = messages.withColumn("_acc", F.struct(F.col("body").alias("text"), F.array().cast("array<string>").alias("hits")))
+    out = spread(messages).withColumn(
+        "_acc", F.struct(F.col("body").alias("text"), F.array().cast("array<string>").alias("hits"))
+    )
     for chunk in dictionary.chunks:
         dict_row = F.broadcast(_entries_with_masks(chunk))
         folded = _fold_with_hits(F.col("_acc.text"), F.col("_acc.hits"), _applicable(asof))
