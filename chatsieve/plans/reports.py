@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatsieve.functions.time import utc_date
 from chatsieve.operators import masking, rules
 
 
@@ -40,7 +41,7 @@ def counts_per_sender(out: DataFrame) -> DataFrame:
 
 def counts_per_day(out_with_ts: DataFrame) -> DataFrame:
     """Daily counts by the producer's send date (UTC date of ``ts``)."""
-    day = F.to_date(F.col("ts"))
+    day = utc_date(F.col("ts"))
     masked = F.col("delivered") & (F.col("delivered_body") != F.col("body"))
     counts = out_with_ts.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -100,7 +101,7 @@ def rule_events_per_day(blocks_ts: DataFrame, words_ts: DataFrame) -> DataFrame:
     the rule key with the first-seen table (reduced before the shuffle).
     """
     def per_kind(events: DataFrame, keys: list[str], first: DataFrame, n_events: str, n_new: str) -> DataFrame:
-        day = F.to_date("ts").alias("day")
+        day = utc_date(F.col("ts")).alias("day")
         counts = events.groupBy(day).agg(F.count(F.lit(1)).alias(n_events))
         firsts = (
             events.select(*keys, "seq", "ts")
@@ -133,7 +134,7 @@ def frame_bytes_per_day(archive: DataFrame, published: DataFrame) -> DataFrame:
     ``(seq, ts)``, deduplicated on ``seq`` so a row stored twice is not
     matched twice.
     """
-    day = F.to_date("ts").alias("day")
+    day = utc_date(F.col("ts")).alias("day")
     size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
     inbound = archive.groupBy(day).agg(F.count(F.lit(1)).alias("frames_in"), F.sum(size).alias("bytes_in"))
     stamps = archive.select("seq", "ts").dropDuplicates(["seq"])

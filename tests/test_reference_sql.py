@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import collections
+import datetime
 
 import duckdb
 import pytest
 
 from chatsieve import jobs
 from chatsieve.operators import reference_sql as ref
+from chatsieve.plans import reference_sql as plan_ref
 
 QUERIES = {
     "decode_message_frames": (jobs.decode_message_frames, ref.DECODED_MESSAGES),
@@ -38,6 +40,24 @@ QUERIES = {
     "counts_per_sender": (jobs.moderation_counts_per_sender, ref.COUNTS_PER_SENDER),
     "remoderation_diff": (jobs.remoderation_diff, ref.REMODERATION_DIFF),
     "word_hit_counts": (jobs.word_hit_counts, ref.WORD_HIT_COUNTS),
+    "topic_envelopes": (jobs.topic_envelopes, plan_ref.TOPIC_ENVELOPES),
+    "archive_offset_check": (jobs.archive_offset_check, plan_ref.ARCHIVE_OFFSET_CHECK),
+    "dedupe_archive_rows": (jobs.dedupe_archive_rows, plan_ref.DEDUPED_MESSAGE_ARCHIVE),
+    "retry_duplicate_frames": (jobs.retry_duplicate_frames, plan_ref.RETRY_DUPLICATE_FRAMES),
+    "late_arrivals": (jobs.late_arrivals, plan_ref.LATE_ARRIVALS),
+    "noncanonical_message_frames": (jobs.noncanonical_message_frames, plan_ref.NONCANONICAL_MESSAGE_FRAMES),
+    "encode_message_frames": (jobs.encode_message_frames, plan_ref.ENCODED_MESSAGE_FRAMES),
+    "encode_block_frames": (jobs.encode_block_frames, plan_ref.ENCODED_BLOCK_FRAMES),
+    "encode_word_frames": (jobs.encode_word_frames, plan_ref.ENCODED_WORD_FRAMES),
+    "export_block_rules": (jobs.export_block_rules, plan_ref.EXPORTED_BLOCK_RULES),
+    "export_word_rules": (jobs.export_word_rules, plan_ref.EXPORTED_WORD_RULES),
+    "publish_filtered_messages": (jobs.publish_filtered_messages, plan_ref.PUBLISHED_FILTERED_MESSAGES),
+    "message_audit": (jobs.message_audit, plan_ref.MESSAGE_AUDIT),
+    "quarantine_summary": (jobs.quarantine_summary, plan_ref.QUARANTINE_SUMMARY),
+    "counts_per_day": (jobs.moderation_counts_per_day, plan_ref.COUNTS_PER_DAY),
+    "user_activity_summary": (jobs.user_activity_summary, plan_ref.USER_ACTIVITY_SUMMARY),
+    "rule_events_per_day": (jobs.rule_events_per_day, plan_ref.RULE_EVENTS_PER_DAY),
+    "frame_bytes_per_day": (jobs.frame_bytes_per_day, plan_ref.FRAME_BYTES_PER_DAY),
 }
 
 
@@ -46,6 +66,8 @@ def _norm(v):
         return bytes(v)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.datetime):
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
