@@ -130,20 +130,41 @@ def _fold_with_hits(body: Column, hits: Column, words: Column) -> Column:
 
 
 def spread(messages: DataFrame) -> DataFrame:
-    """Spread rows over at least the session's parallelism before masking.
-
-    Masking costs CPU per row, so a plan whose input arrives in fewer
-    partitions than there are cores (a small file read as one split, or a
-    broadcast join that kept the scan's partitioning) is redistributed
-    round-robin first.  Inputs already split finer are left alone, so large
-    inputs pay no extra shuffle.
+    """Spread small inputs over all cores before masking.
+
+    Masking costs CPU per row (one scan of the text per word), far more than
+    moving the row once.  When the files behind the plan are too small to be
+    cut into one split per core (``spark.sql.files.maxPartitionBytes``
+    each), the rows are redistributed round-robin first; larger inputs
+    already scan in enough splits and pay no extra shuffle.  The decision
+    reads only file sizes, never the data.
     """
-    target = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < target:
-        return messages.repartition(target)
+    spark = messages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    if _input_bytes(messages) < cores * split:
+        return messages.repartition(cores)
     return messages
 
 
+def _bytes(setting: str) -> int:
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    text = setting.strip().lower().removesuffix("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """Total size of the files a plan reads (metadata only)."""
+    from chatsieve.sources import tables
+
+    total = 0
+    for path in df.inputFiles():
+        total += tables.file_size(df.sparkSession, path)
+    return total
+
+
 def mask_bodies(
     messages: DataFrame,
     dictionary: Dictionary,

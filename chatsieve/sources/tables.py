@@ -36,6 +36,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    p, fs = _jvm_path(spark, path)
+    return int(fs.getFileStatus(p).getLen())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     p, fs = _jvm_path(spark, pattern)
     found = fs.globStatus(p)

@@ -68,3 +68,16 @@ def test_rule_store_merges_keep_first_seen(spark):
     store.merge_blocks(later, 2)
     got = sorted((r["source_user_id"], r["target_user_id"], r["first_seq"], r["first_batch"]) for r in store.pairs().collect())
     assert got == [(10, 20, 1, 0), (10, 30, 2, 0), (11, 20, 6, 1)]
+
+
+def test_archive_with_another_schema_is_rejected(spark):
+    import pytest
+
+    from chatsieve.sources import archives
+
+    folder = _fresh()
+    spark.createDataFrame([(1, "messages", b"x")], "seq bigint, topic string, value binary").write.parquet(
+        f"{folder}/message_frames.parquet"
+    )
+    with pytest.raises(archives.SchemaMismatch):
+        archives.read_messages(spark, folder)
