@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve import schemas
+from chatsieve.functions import frames
 from chatsieve.operators import blocking, decode, encode, masking, rules
 from chatsieve.plans import moderation, reports
 from chatsieve.session import run_dir
@@ -137,21 +138,21 @@ def encode_block_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
     return encode.encode_block_frames(_decoded(spark, archive_dir).blocks)
 
 
-def _write_in_order(frames: DataFrame, target: str, order: str) -> None:
+def _write_in_order(encoded: DataFrame, target: str, order: str) -> None:
     """Write frames so that files in name order replay ``order`` ascending.
 
     Range partitioning keeps the sort distributed: each output file covers
     one contiguous range of ``order``, sorted inside.
     """
-    parts = max(1, frames.sparkSession.sparkContext.defaultParallelism)
-    frames.repartitionByRange(parts, order).sortWithinPartitions(order).write.parquet(target)
+    parts = max(1, encoded.sparkSession.sparkContext.defaultParallelism)
+    encoded.repartitionByRange(parts, order).sortWithinPartitions(order).write.parquet(target)
 
 
 def encode_word_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Word frames, written in ascending seq order for replay."""
-    frames = encode.encode_word_frames(_decoded(spark, archive_dir).words)
+    encoded = encode.encode_word_frames(_decoded(spark, archive_dir).words)
     target = f"{run_dir(spark, 'word-frames')}/{schemas.WORDS_TOPIC}"
-    _write_in_order(frames, target, "seq")
+    _write_in_order(encoded, target, "seq")
     return spark.read.schema(schemas.FRAME).parquet(target)
 
 
@@ -301,9 +302,9 @@ def publish_filtered_messages(spark: SparkSession, archive_dir: str) -> DataFram
     """Moderated frames with a null key, appended to a topic folder."""
     from chatsieve.sources import topic_folder
 
-    frames = encode.publish_filtered_messages(moderated(spark, archive_dir))
+    encoded = encode.publish_filtered_messages(moderated(spark, archive_dir))
     target = f"{run_dir(spark, 'publish')}/{schemas.FILTERED_TOPIC}"
-    topic_folder.append_frames(frames, target, 0)
+    topic_folder.append_frames(encoded, target, 0)
     return topic_folder.read_frames(spark, target)
 
 
@@ -371,5 +372,10 @@ def approx_distinct_senders_per_recipient(spark: SparkSession, archive_dir: str)
 
 
 def frame_bytes_per_day(spark: SparkSession, archive_dir: str) -> DataFrame:
-    published = encode.publish_filtered_messages(moderated(spark, archive_dir))
-    return reports.frame_bytes_per_day(archives.read_messages(spark, archive_dir), published)
+    raw = archives.read_messages(spark, archive_dir)
+    d = _decoded(spark, archive_dir)
+    with_ts = decode.decode_message_frames(raw, keep=("ts",))
+    delivered = moderation.moderate(with_ts, d.blocks, d.words, asof=True)
+    value = frames.message_frame(F.col("id"), F.col("sender_id"), F.col("recipient_id"), F.col("subject"), F.col("body"))
+    published = delivered.select("ts", value.alias("value"))
+    return reports.frame_bytes_per_day(raw, published)

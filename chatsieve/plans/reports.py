@@ -129,21 +129,14 @@ def rule_events_per_day(blocks_ts: DataFrame, words_ts: DataFrame) -> DataFrame:
 def frame_bytes_per_day(archive: DataFrame, published: DataFrame) -> DataFrame:
     """Daily frames and bytes in the message archive and after moderation.
 
-    ``published`` carries ``seq, value`` of the output frames; an output
-    frame is dated by the ts of its input row, looked up from the archive's
-    ``(seq, ts)``, deduplicated on ``seq`` so a row stored twice is not
-    matched twice.
+    ``published`` carries ``ts, value`` of the output frames, with the ts of
+    the input row each frame came from (decoding keeps ``ts`` alongside), so
+    no join back to the archive is needed.  A null value counts 0 bytes.
     """
     day = utc_date(F.col("ts")).alias("day")
     size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
     inbound = archive.groupBy(day).agg(F.count(F.lit(1)).alias("frames_in"), F.sum(size).alias("bytes_in"))
-    stamps = archive.select("seq", "ts").dropDuplicates(["seq"])
-    outbound = (
-        published.select("seq", "value")
-        .join(stamps, "seq")
-        .groupBy(day)
-        .agg(F.count(F.lit(1)).alias("frames_out"), F.sum(size).alias("bytes_out"))
-    )
+    outbound = published.groupBy(day).agg(F.count(F.lit(1)).alias("frames_out"), F.sum(size).alias("bytes_out"))
     zero = F.lit(0).cast("bigint")
     return inbound.join(outbound, "day", "left").select(
         "day",
@@ -185,11 +178,19 @@ def late_arrivals(archive: DataFrame, rows_per_range: int = 4_000_000) -> DataFr
 def retry_duplicate_frames(archive: DataFrame) -> DataFrame:
     """Values seen under two or more distinct seqs (producer retries).
 
-    Grouping is by the value bytes; ``(value, seq)`` is reduced first so
-    rows stored twice count once and a popular value is pre-aggregated.
+    Frames can be large, so whole values are not shuffled for every row.  A
+    first pass groups ``(xxhash64(value), length, seq)``, a few bytes per
+    row, to find the hash groups with at least two seqs; only the rows of
+    those candidate groups are then grouped by their exact bytes, so hash
+    collisions cannot merge different values.  Rows stored twice (same seq)
+    count once.
     """
-    per_seq = archive.where(F.col("value").isNotNull()).select("value", "seq").distinct()
-    grouped = per_seq.groupBy("value").agg(
+    present = archive.where(F.col("value").isNotNull())
+    fingerprint = [F.xxhash64("value").alias("_h"), F.octet_length("value").alias("_n")]
+    per_seq = present.select(*fingerprint, "seq").distinct()
+    candidates = per_seq.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("_h", "_n")
+    rows = present.select("value", "seq", *fingerprint).join(candidates, ["_h", "_n"], "left_semi")
+    grouped = rows.select("value", "seq").distinct().groupBy("value").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("copies")
     )
     return grouped.where(F.col("copies") >= 2).select("first_seq", "last_seq", "copies")

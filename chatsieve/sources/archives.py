@@ -87,9 +87,15 @@ def dedupe_archive_rows(archive: DataFrame) -> DataFrame:
     """One row per ``seq``: rows sharing a seq are copies of one record.
 
     Producer retries carry the same value under a new seq and are all kept.
-    The shuffle is on ``seq``, which is nearly unique, so no key is hot.
+    Copies are rare, so whole rows are not shuffled: a count per ``seq``
+    (a few bytes per row, combined map-side) finds the repeated seqs, rows
+    with a unique seq pass straight through, and only the repeated ones are
+    deduplicated.
     """
-    return archive.dropDuplicates(["seq"])
+    repeated = archive.groupBy("seq").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("seq")
+    single = archive.join(repeated, "seq", "left_anti")
+    copies = archive.join(repeated, "seq", "left_semi").dropDuplicates(["seq"])
+    return single.unionByName(copies)
 
 
 def archive_offset_check(archives: list[DataFrame]) -> DataFrame:
