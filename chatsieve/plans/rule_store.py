@@ -13,6 +13,12 @@ never changed, so:
 
 Each merge reads the stored keys only through a join with the batch's own
 (small) key set, and writes only the fresh rules; nothing is rewritten.
+
+A long-running store gathers one delta folder per batch.  :meth:`RuleStore.compact`
+folds every delta up to a batch id into a snapshot, written as a version of
+a versioned table named by that batch id; readers then take the newest
+snapshot at or below their batch plus the deltas after it.  The deltas stay
+in place, so a reader that started before the compaction is unaffected.
 """
 
 from __future__ import annotations
@@ -50,11 +56,23 @@ class RuleStore:
         self.pairs_path = f"{base.rstrip('/')}/block_pairs"
         self.words_path = f"{base.rstrip('/')}/words"
 
+    def _read(self, path: str, schema: T.StructType, upto: int | None) -> DataFrame:
+        snapshots = [v for v in tables.committed_versions(self.spark, f"{path}_snapshot") if upto is None or v <= upto]
+        if not snapshots:
+            return tables.read_batches(self.spark, path, schema, upto)
+        base = tables.read_version(self.spark, f"{path}_snapshot", schema, snapshots[-1])
+        return base.unionByName(tables.read_batches(self.spark, path, schema, upto, after=snapshots[-1]))
+
     def pairs(self, upto: int | None = None) -> DataFrame:
-        return tables.read_batches(self.spark, self.pairs_path, PAIR_STATE, upto)
+        return self._read(self.pairs_path, PAIR_STATE, upto)
 
     def words(self, upto: int | None = None) -> DataFrame:
-        return tables.read_batches(self.spark, self.words_path, WORD_STATE, upto)
+        return self._read(self.words_path, WORD_STATE, upto)
+
+    def compact(self, upto: int) -> None:
+        """Fold all rules up to batch ``upto`` into one snapshot per table."""
+        tables.write_version(self.pairs(upto), f"{self.pairs_path}_snapshot", version=upto)
+        tables.write_version(self.words(upto), f"{self.words_path}_snapshot", version=upto)
 
     def merge_blocks(self, blocks: DataFrame, batch_id: int) -> bool:
         """Append the pairs of ``blocks`` (decoded events) not stored yet."""

@@ -135,6 +135,10 @@ def read_version(spark: SparkSession, path: str, schema: StructType, version: in
     return spark.read.schema(schema).parquet(found[version])
 
 
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(_committed(spark, path, "version"))
+
+
 # --- batch-appended tables ---------------------------------------------------
 
 
@@ -153,10 +157,12 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> bool:
     return True
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType, upto: int | None = None) -> DataFrame:
-    """All committed batches (optionally only ``batch <= upto``)."""
+def read_batches(
+    spark: SparkSession, path: str, schema: StructType, upto: int | None = None, after: int | None = None
+) -> DataFrame:
+    """Committed batches with ``after < batch <= upto`` (bounds optional)."""
     found = committed_batches(spark, path)
-    folders = [found[b] for b in sorted(found) if upto is None or b <= upto]
+    folders = [found[b] for b in sorted(found) if (upto is None or b <= upto) and (after is None or b > after)]
     if not folders:
         return _empty(spark, schema)
     return spark.read.schema(schema).parquet(*folders)

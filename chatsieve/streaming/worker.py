@@ -110,9 +110,18 @@ def _rule_applies(order: str, batch_id: int):
 
 
 def moderate_batch(
-    spark: SparkSession, paths: WorkerPaths, batch: DataFrame, batch_id: int, order: str = "seq"
+    spark: SparkSession,
+    paths: WorkerPaths,
+    batch: DataFrame,
+    batch_id: int,
+    order: str = "seq",
+    compact_every: int = 100,
 ) -> None:
-    """Process one micro-batch of tagged envelopes (see the module notes)."""
+    """Process one micro-batch of tagged envelopes (see the module notes).
+
+    Every ``compact_every`` batches the rule store is compacted, so reading
+    the rules stays a few folders however long the worker runs.
+    """
     store = RuleStore(spark, paths.rules)
     batch = batch.persist()
     try:
@@ -174,6 +183,8 @@ def moderate_batch(
             tables.append_batch(hits, paths.word_hits, batch_id)
         finally:
             masked.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            store.compact(batch_id)
     finally:
         batch.unpersist()
 
@@ -181,13 +192,21 @@ def moderate_batch(
 class ModerationWorker:
     """Moderate three topic folders continuously into outputs under ``base``."""
 
-    def __init__(self, spark: SparkSession, topic_dirs: dict[str, str], base: str, order: str = "seq"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        topic_dirs: dict[str, str],
+        base: str,
+        order: str = "seq",
+        compact_every: int = 100,
+    ):
         if order not in ("seq", "arrival"):
             raise ValueError("order must be 'seq' or 'arrival'")
         self.spark = spark
         self.topic_dirs = topic_dirs
         self.paths = WorkerPaths(base.rstrip("/"))
         self.order = order
+        self.compact_every = compact_every
 
     def stream(self) -> DataFrame:
         parts = [read_topic_stream(self.spark, self.topic_dirs[t], t) for t in schemas.ARCHIVE_TABLES]
@@ -198,7 +217,7 @@ class ModerationWorker:
 
     def start(self, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
         writer = self.stream().writeStream.option("checkpointLocation", self.paths.checkpoint).foreachBatch(
-            lambda df, batch_id: moderate_batch(self.spark, self.paths, df, batch_id, self.order)
+            lambda df, batch_id: moderate_batch(self.spark, self.paths, df, batch_id, self.order, self.compact_every)
         )
         if available_now:
             writer = writer.trigger(availableNow=True)

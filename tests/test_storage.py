@@ -81,3 +81,16 @@ def test_archive_with_another_schema_is_rejected(spark):
     )
     with pytest.raises(archives.SchemaMismatch):
         archives.read_messages(spark, folder)
+
+
+def test_compacted_store_reads_the_same(spark):
+    store = RuleStore(spark, f"{_fresh()}/rules")
+    schema = "seq bigint, source_user_id bigint, target_user_id bigint"
+    for batch_id, rows in enumerate([[(1, 1, 2)], [(2, 1, 3), (3, 1, 2)], [(4, 2, 1)]]):
+        store.merge_blocks(spark.createDataFrame(rows, schema), batch_id)
+    before = sorted(tuple(r) for r in store.pairs().collect())
+    store.compact(1)
+    assert sorted(tuple(r) for r in store.pairs().collect()) == before
+    assert sorted(tuple(r) for r in store.pairs(upto=1).collect()) == [(1, 2, 1, 0), (1, 3, 2, 1)]
+    store.merge_blocks(spark.createDataFrame([(5, 1, 2), (6, 3, 3)], schema), 3)
+    assert sorted(tuple(r) for r in store.pairs().collect()) == sorted(before + [(3, 3, 6, 3)])

@@ -57,7 +57,7 @@ def test_worker_equals_batch_replay(spark, archive_dir):
     worker = {}
 
     def run(dirs, base):
-        w = worker.setdefault("w", ModerationWorker(spark, dirs, f"{base}/worker"))
+        w = worker.setdefault("w", ModerationWorker(spark, dirs, f"{base}/worker", compact_every=1))
         return [w.start(available_now=True)]
 
     _stage(spark, archive_dir, list(schemas.ARCHIVE_TABLES), run)
