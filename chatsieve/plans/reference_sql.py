@@ -197,3 +197,11 @@ inbound AS (
 SELECT i.day, i.frames_in, i.bytes_in, coalesce(o.frames_out, 0) AS frames_out, coalesce(o.bytes_out, 0) AS bytes_out
 FROM inbound i LEFT JOIN outbound o USING (day)
 """
+
+QUARANTINED_FRAMES_ALL_TOPICS = DECODED_TABLES + """
+SELECT 'messages' AS topic, seq, 'null_value' AS reason, value FROM message_frames WHERE value IS NULL
+UNION ALL SELECT 'messages', seq, 'invalid_utf8', value FROM message_rows WHERE subject IS NULL OR body IS NULL
+UNION ALL SELECT 'black_list', seq, 'null_value', value FROM block_frames WHERE value IS NULL
+UNION ALL SELECT 'forbidden_words', seq, CASE WHEN value IS NULL THEN 'null_value' ELSE 'invalid_utf8' END, value
+  FROM word_frames WHERE value IS NULL OR try(decode(value)) IS NULL
+"""
