@@ -8,6 +8,7 @@ set on a cluster; a machine-local folder would not survive a lost executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,12 +41,19 @@ class NoSharedFolder(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder."""
-    found = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    In local mode, where the only machine is this one, a session without the
+    setting gets a fresh folder of its own; on a cluster the setting is
+    required, since a machine-local folder would not survive a lost executor.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise NoSharedFolder("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        if not sc.master.startswith("local"):
+            raise NoSharedFolder("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 
