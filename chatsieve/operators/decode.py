@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import frames
-from chatsieve.schemas import INVALID_UTF8, NULL_VALUE
+from chatsieve.schemas import BLOCKS_TOPIC, INVALID_UTF8, MESSAGES_TOPIC, NULL_VALUE, WORDS_TOPIC
 
 
 def _message_stage(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -81,3 +81,21 @@ def quarantine_word_frames(envelopes: DataFrame) -> DataFrame:
     ok = frames.is_utf8(frames.utf8_text(F.col("value")))
     reason = F.when(F.col("value").isNull(), F.lit(NULL_VALUE)).when(~ok, F.lit(INVALID_UTF8))
     return envelopes.select("seq", reason.alias("reason"), "value").where(F.col("reason").isNotNull())
+
+
+def decode_frames(envelopes: DataFrame, topic: str) -> DataFrame:
+    """Decode the frames of ``topic`` (messages, black_list or forbidden_words)."""
+    return {
+        MESSAGES_TOPIC: decode_message_frames,
+        BLOCKS_TOPIC: decode_block_frames,
+        WORDS_TOPIC: decode_word_frames,
+    }[topic](envelopes)
+
+
+def quarantine_frames(envelopes: DataFrame, topic: str) -> DataFrame:
+    """The frames of ``topic`` that cannot be decoded, with their reason."""
+    return {
+        MESSAGES_TOPIC: quarantine_message_frames,
+        BLOCKS_TOPIC: quarantine_block_frames,
+        WORDS_TOPIC: quarantine_word_frames,
+    }[topic](envelopes)

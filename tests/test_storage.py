@@ -94,3 +94,14 @@ def test_compacted_store_reads_the_same(spark):
     assert sorted(tuple(r) for r in store.pairs(upto=1).collect()) == [(1, 2, 1, 0), (1, 3, 2, 1)]
     store.merge_blocks(spark.createDataFrame([(5, 1, 2), (6, 3, 3)], schema), 3)
     assert sorted(tuple(r) for r in store.pairs().collect()) == sorted(before + [(3, 3, 6, 3)])
+
+
+def test_topic_written_and_read_back(spark):
+    from chatsieve.sources import topics
+
+    folder = f"{_fresh()}/black_list"
+    frames = spark.createDataFrame([(3, b"bu", bytes.fromhex("0000000100000002"))], "seq bigint, key binary, value binary")
+    topics.write_topic(frames, "black_list", path=folder, batch_id=5)
+    topics.write_topic(frames, "black_list", path=folder, batch_id=5)
+    back = topic_folder.read_topic(spark, folder).collect()
+    assert [(r["seq"], r["topic"]) for r in back] == [(3, "black_list")]
