@@ -106,12 +106,13 @@ def word_list_history(words: DataFrame, first_words: DataFrame | None = None) ->
     """For every word event, the whole dictionary right after it.
 
     ``first_words`` defaults to the first-seen table of ``words``.  The
-    dictionary is one row of bounded size (the masking budget checks it), so
-    it is broadcast to the events, which stay where they are.
+    dictionary is a single row joined to every event; no broadcast is
+    forced, so Spark broadcasts it only when its measured size allows and
+    otherwise pairs partitions, and the events never move.
     """
     if first_words is None:
         first_words = first_word_events(words)
-    entries = F.broadcast(dictionary_entries(first_words))
+    entries = dictionary_entries(first_words)
     known = F.size(F.filter("entries", lambda e: e["first_seq"] <= F.col("seq")))
     return words.select("seq").crossJoin(entries).select(
         "seq", F.transform(F.slice("entries", 1, known), lambda e: e["word"]).alias("words")

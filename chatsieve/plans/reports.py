@@ -165,7 +165,8 @@ def late_arrivals(archive: DataFrame, rows_per_range: int = 4_000_000) -> DataFr
     parts = max(1, -(-rows.count() // rows_per_range))
     ranged = rows.repartitionByRange(parts, "seq").withColumn("_range", F.spark_partition_id())
     summary = ranged.groupBy("_range").agg(F.max("ts").alias("_range_max"))
-    # One row per range: a window without partitioning is fine here.
+    # One row per range, and at most one range per ``rows_per_range`` rows:
+    # a window without partitioning, and a broadcast, of a bounded size.
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     before = summary.select("_range", F.max("_range_max").over(earlier).alias("_before"))
     within = Window.partitionBy("_range").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
