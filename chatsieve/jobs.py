@@ -379,3 +379,9 @@ def frame_bytes_per_day(spark: SparkSession, archive_dir: str) -> DataFrame:
     value = frames.message_frame(F.col("id"), F.col("sender_id"), F.col("recipient_id"), F.col("subject"), F.col("body"))
     published = delivered.select("ts", value.alias("value"))
     return reports.frame_bytes_per_day(raw, published)
+
+
+def sender_block_ratio(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Share of each sender's recipients who blocked it, for spam scoring."""
+    d = _decoded(spark, archive_dir)
+    return reports.sender_block_ratio(d.messages, rules.first_block_events(d.blocks))

@@ -205,3 +205,13 @@ UNION ALL SELECT 'black_list', seq, 'null_value', value FROM block_frames WHERE
 UNION ALL SELECT 'forbidden_words', seq, CASE WHEN value IS NULL THEN 'null_value' ELSE 'invalid_utf8' END, value
   FROM word_frames WHERE value IS NULL OR try(decode(value)) IS NULL
 """
+
+SENDER_BLOCK_RATIO = DECODED_TABLES + """
+, contacts AS (SELECT DISTINCT sender_id, recipient_id FROM messages)
+SELECT c.sender_id, count(*) AS recipients,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM pairs p WHERE p.source_user_id = c.recipient_id
+                                 AND p.target_user_id = c.sender_id)) AS blocking_recipients,
+  (count(*) FILTER (WHERE EXISTS (SELECT 1 FROM pairs p WHERE p.source_user_id = c.recipient_id
+                                  AND p.target_user_id = c.sender_id)))::DOUBLE / count(*) AS block_ratio
+FROM contacts c GROUP BY c.sender_id
+"""

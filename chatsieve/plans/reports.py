@@ -218,3 +218,27 @@ def approx_distinct_blockers(blocks: DataFrame, rsd: float = 0.01) -> DataFrame:
     return blocks.groupBy("target_user_id").agg(
         F.approx_count_distinct("source_user_id", rsd).cast("double").alias("blockers_estimate")
     )
+
+
+def sender_block_ratio(messages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per sender, how many of the users it wrote to have blocked it.
+
+    ``recipients`` counts the distinct users the sender wrote to,
+    ``blocking_recipients`` those of them with a block on the sender (at any
+    time), and ``block_ratio`` the share.  Contacts are reduced to distinct
+    ``(sender, recipient)`` pairs first, so a bulk sender spreads over many
+    keys; the semi join with the block pairs is keyed by the same pair.
+    """
+    contacts = messages.select("sender_id", "recipient_id").distinct()
+    blocked = pairs.select(F.col("target_user_id").alias("sender_id"), F.col("source_user_id").alias("recipient_id"))
+    blocking = contacts.join(blocked, ["sender_id", "recipient_id"], "left_semi")
+    per_sender = contacts.groupBy("sender_id").agg(F.count(F.lit(1)).alias("recipients"))
+    per_blocking = blocking.groupBy("sender_id").agg(F.count(F.lit(1)).alias("blocking_recipients"))
+    joined = per_sender.join(per_blocking, "sender_id", "left")
+    count = F.coalesce(F.col("blocking_recipients"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "sender_id",
+        F.col("recipients").cast("bigint").alias("recipients"),
+        count.alias("blocking_recipients"),
+        (count / F.col("recipients")).cast("double").alias("block_ratio"),
+    )

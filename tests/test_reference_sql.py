@@ -58,6 +58,7 @@ QUERIES = {
     "user_activity_summary": (jobs.user_activity_summary, plan_ref.USER_ACTIVITY_SUMMARY),
     "rule_events_per_day": (jobs.rule_events_per_day, plan_ref.RULE_EVENTS_PER_DAY),
     "frame_bytes_per_day": (jobs.frame_bytes_per_day, plan_ref.FRAME_BYTES_PER_DAY),
+    "sender_block_ratio": (jobs.sender_block_ratio, plan_ref.SENDER_BLOCK_RATIO),
 }
 
 
