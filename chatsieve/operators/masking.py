@@ -207,10 +207,15 @@ def mask_with_hits(messages: DataFrame, dictionary: Dictionary, asof: bool | App
 
 
 def extend_dictionary(first_words: DataFrame, candidates: list[str]) -> DataFrame:
-    """The dictionary followed by the candidates it lacks, in given order.
+    """The dictionary followed by the candidates it lacks, in given order."""
+    return first_words.unionByName(candidate_words(first_words, candidates))
 
-    Candidates get first seqs above every stored one, so they sort after the
-    whole dictionary and keep their given order.
+
+def candidate_words(first_words: DataFrame, candidates: list[str]) -> DataFrame:
+    """The candidates not in the dictionary, each once, as dictionary rows.
+
+    They get first seqs above every stored one, so they sort after the whole
+    dictionary and keep their given order.
     """
     spark = first_words.sparkSession
     seen: set[str] = set()
@@ -219,5 +224,4 @@ def extend_dictionary(first_words: DataFrame, candidates: list[str]) -> DataFram
     cands = spark.createDataFrame(
         [(w, i + 1) for i, w in enumerate(ordered)], "word string, rank bigint"
     ).join(first_words.select("word"), "word", "left_anti")
-    extra = cands.crossJoin(top).select("word", (F.col("top") + F.col("rank")).alias("first_seq"))
-    return first_words.unionByName(extra)
+    return cands.crossJoin(top).select("word", (F.col("top") + F.col("rank")).alias("first_seq"))

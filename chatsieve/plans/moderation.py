@@ -90,8 +90,11 @@ def remoderation_diff(messages: DataFrame, blocks: DataFrame, words: DataFrame)
     """Messages a final-rules backfill would treat differently.
 
     Both outcomes come from one pass over the messages: the pair table is
-    joined once with both first seqs, and the two folds run in the same
-    projection, so no join on the (non-unique) message rows is needed.
+    joined once, so no join on the (non-unique) message rows is needed.  The
+    words that apply as of a message are a prefix of the whole dictionary
+    (both are in first-seq order), and a message delivered under final rules
+    is also delivered as of its arrival; so the final body continues the
+    as-of fold with the remaining words only, and each word is applied once.
     """
     pairs = rules.first_block_events(blocks)
     dictionary = masking.checked_dictionary(rules.first_word_events(words))
@@ -99,7 +102,9 @@ def remoderation_diff(messages: DataFrame, blocks: DataFrame, words: DataFrame)
     asof_blocked = F.col("blocked_since").isNotNull() & (F.col("blocked_since") < F.col("seq"))
     final_blocked = F.col("blocked_since").isNotNull()
     both = masking.mask_bodies(status, dictionary, asof=True, only_when=~asof_blocked, out_col="asof_body")
-    both = masking.mask_bodies(both, dictionary, asof=False, only_when=~final_blocked, out_col="final_body")
+    both = masking.mask_bodies(
+        both, dictionary, asof=_arrived_later, only_when=~final_blocked, body_col="asof_body", out_col="final_body"
+    )
     out = both.select(
         "seq",
         _status(asof_blocked).alias("asof_status"),
@@ -112,6 +117,11 @@ def remoderation_diff(messages: DataFrame, blocks: DataFrame, words: DataFrame)
     )
 
 
+def _arrived_later(w):
+    """Dictionary words first seen at or after the current message."""
+    return w["first_seq"] >= F.col("seq")
+
+
 def _status(blocked):
     return F.when(blocked, F.lit("dropped")).otherwise(F.lit("delivered"))
 
@@ -131,14 +141,18 @@ def recipient_inbox(messages: DataFrame, blocks: DataFrame, words: DataFrame, re
 def mask_preview(
     messages: DataFrame, blocks: DataFrame, words: DataFrame, candidates: list[str]
 ) -> DataFrame:
-    """Final-rule deliveries whose body would change with extra words."""
+    """Final-rule deliveries whose body would change with extra words.
+
+    The candidates follow the whole dictionary, so the extended fold is the
+    current fold continued with the candidates only.
+    """
     pairs = rules.first_block_events(blocks)
     first_words = rules.first_word_events(words)
     current = masking.checked_dictionary(first_words)
-    extended = masking.checked_dictionary(masking.extend_dictionary(first_words, candidates))
+    extra = masking.checked_dictionary(masking.candidate_words(first_words, candidates))
     kept = blocking.drop_blocked(messages, pairs, asof=False)
     before = masking.mask_bodies(kept, current, asof=False, out_col="body_before")
-    after = masking.mask_bodies(before, extended, asof=False, out_col="body_after")
+    after = masking.mask_bodies(before, extra, asof=False, body_col="body_before", out_col="body_after")
     return after.where(F.col("body_before") != F.col("body_after")).select("seq", "body_before", "body_after")
 
 
