@@ -248,3 +248,7 @@ hits AS (
   WHERE replace(before_text, word, repeat('*', length(word))) <> before_text GROUP BY word)
 SELECT f.word, f.first_seq, coalesce(h.hits, 0) AS hits FROM first_words f LEFT JOIN hits h USING (word)
 """
+
+QUARANTINED_BLOCKS = """
+SELECT seq, 'null_value' AS reason, value FROM block_frames WHERE value IS NULL
+"""
