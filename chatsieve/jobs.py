@@ -55,14 +55,17 @@ def dedupe_archive_rows(spark: SparkSession, archive_dir: str, topic: str = sche
 
 
 def decode_message_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Decoded message rows: seq, id, sender_id, recipient_id, subject, body."""
     return _decoded(spark, archive_dir).messages
 
 
 def decode_block_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Decoded block rows: seq, source_user_id, target_user_id."""
     return _decoded(spark, archive_dir).blocks
 
 
 def decode_word_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Decoded forbidden-word rows: seq, word, exactly as sent."""
     return _decoded(spark, archive_dir).words
 
 
@@ -79,18 +82,21 @@ def _decode_with_quarantine(spark, archive_dir, topic, decoder, quarantiner) ->
 
 
 def quarantine_message_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Undecodable message rows with their reason; also writes the decoded table beside them."""
     return _decode_with_quarantine(
         spark, archive_dir, schemas.MESSAGES_TOPIC, decode.decode_message_frames, decode.quarantine_message_frames
     )
 
 
 def quarantine_block_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Undecodable block rows (null values); also writes the decoded table beside them."""
     return _decode_with_quarantine(
         spark, archive_dir, schemas.BLOCKS_TOPIC, decode.decode_block_frames, decode.quarantine_block_frames
     )
 
 
 def quarantine_word_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Undecodable word rows with their reason; also writes the decoded table beside them."""
     return _decode_with_quarantine(
         spark, archive_dir, schemas.WORDS_TOPIC, decode.decode_word_frames, decode.quarantine_word_frames
     )
@@ -112,18 +118,22 @@ def quarantined(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Undecodable frames per topic and reason."""
     return reports.quarantine_summary(quarantined(spark, archive_dir))
 
 
 def noncanonical_message_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Decodable message frames whose bytes differ from their canonical encoding."""
     return encode.noncanonical_message_frames(archives.read_messages(spark, archive_dir))
 
 
 def retry_duplicate_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Message frame values seen under several seqs (producer retries)."""
     return reports.retry_duplicate_frames(archives.read_messages(spark, archive_dir))
 
 
 def late_arrivals(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Message rows whose producer time is over an hour older than an earlier arrival."""
     return reports.late_arrivals(archives.read_messages(spark, archive_dir))
 
 
@@ -131,10 +141,12 @@ def late_arrivals(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def encode_message_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Decoded messages as keyed message frames."""
     return encode.encode_message_frames(_decoded(spark, archive_dir).messages)
 
 
 def encode_block_frames(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Decoded blocks as keyed 8-byte frames."""
     return encode.encode_block_frames(_decoded(spark, archive_dir).blocks)
 
 
@@ -176,46 +188,57 @@ def export_word_rules(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def first_block_events(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """One row per distinct blocking pair with its first seq."""
     return rules.first_block_events(_decoded(spark, archive_dir).blocks)
 
 
 def first_word_events(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """One row per distinct forbidden word with its first seq."""
     return rules.first_word_events(_decoded(spark, archive_dir).words)
 
 
 def block_lists(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each user's final block list in first-block order."""
     return rules.block_lists(rules.first_block_events(_decoded(spark, archive_dir).blocks))
 
 
 def blocked_by_lists(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """For each blocked user, the users who blocked them, in first-block order."""
     return rules.blocked_by_lists(rules.first_block_events(_decoded(spark, archive_dir).blocks))
 
 
 def word_list(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The final forbidden-word dictionary in first-arrival order."""
     return rules.word_list(rules.first_word_events(_decoded(spark, archive_dir).words))
 
 
 def block_list_history(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """For every block event, the blocking user's list right after it."""
     return rules.block_list_history(_decoded(spark, archive_dir).blocks)
 
 
 def word_list_history(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """For every word event, the whole dictionary right after it."""
     return rules.word_list_history(_decoded(spark, archive_dir).words)
 
 
 def mutual_blocks(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Pairs of users who blocked each other, with when it became mutual."""
     return rules.mutual_blocks(rules.first_block_events(_decoded(spark, archive_dir).blocks))
 
 
 def top_blocked_users(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The ten users blocked by the most distinct users."""
     return rules.top_blocked_users(rules.first_block_events(_decoded(spark, archive_dir).blocks))
 
 
 def top_blocking_users(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The ten users with the longest block lists."""
     return rules.top_blocking_users(rules.first_block_events(_decoded(spark, archive_dir).blocks))
 
 
 def approx_distinct_blockers_per_target(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Estimated distinct blockers per blocked user (HyperLogLog++)."""
     return reports.approx_distinct_blockers(_decoded(spark, archive_dir).blocks)
 
 
@@ -230,31 +253,37 @@ def rule_events_per_day(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def drop_blocked_final(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Messages not blocked by any block, whenever it arrived."""
     d = _decoded(spark, archive_dir)
     return blocking.drop_blocked(d.messages, rules.first_block_events(d.blocks), asof=False)
 
 
 def drop_blocked_asof(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Messages not blocked by a block that arrived before them."""
     d = _decoded(spark, archive_dir)
     return blocking.drop_blocked(d.messages, rules.first_block_events(d.blocks), asof=True)
 
 
 def dropped_messages(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Messages the as-of replay drops, with the first seq of the block."""
     d = _decoded(spark, archive_dir)
     return blocking.dropped_messages(d.messages, rules.first_block_events(d.blocks))
 
 
 def dropped_per_block_pair(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """For every blocking pair, how many messages it stopped."""
     d = _decoded(spark, archive_dir)
     return blocking.dropped_per_block_pair(d.messages, rules.first_block_events(d.blocks))
 
 
 def mask_bodies_final(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Every decoded message with the whole dictionary masked in its body."""
     d = _decoded(spark, archive_dir)
     return masking.mask_bodies(d.messages, masking.checked_dictionary(rules.first_word_events(d.words)), asof=False)
 
 
 def mask_bodies_asof(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Every decoded message masked with the words that arrived before it."""
     d = _decoded(spark, archive_dir)
     return masking.mask_bodies(d.messages, masking.checked_dictionary(rules.first_word_events(d.words)), asof=True)
 
@@ -317,16 +346,19 @@ def message_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def remoderation_diff(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Messages a final-rules backfill would treat differently from the as-of replay."""
     d = _decoded(spark, archive_dir)
     return moderation.remoderation_diff(d.messages, d.blocks, d.words)
 
 
 def recipient_inbox(spark: SparkSession, archive_dir: str, recipient_id: int) -> DataFrame:
+    """One recipient's moderated inbox from the as-of replay."""
     d = _decoded(spark, archive_dir)
     return moderation.recipient_inbox(d.messages, d.blocks, d.words, recipient_id)
 
 
 def mask_preview_new_words(spark: SparkSession, archive_dir: str, candidates: list[str]) -> DataFrame:
+    """Final-rule deliveries that candidate words would change, before and after."""
     d = _decoded(spark, archive_dir)
     return moderation.mask_preview(d.messages, d.blocks, d.words, candidates)
 
@@ -342,36 +374,43 @@ def _outcomes(spark: SparkSession, archive_dir: str, keep_ts: bool = False) -> D
 
 
 def moderation_counts_per_recipient(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Per recipient: received, dropped, delivered and masked messages."""
     return reports.counts_per_recipient(_outcomes(spark, archive_dir))
 
 
 def moderation_counts_per_sender(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Per sender: sent, dropped, delivered and masked messages."""
     return reports.counts_per_sender(_outcomes(spark, archive_dir))
 
 
 def moderation_counts_per_day(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Per UTC send day: messages, dropped, delivered and masked."""
     return reports.counts_per_day(_outcomes(spark, archive_dir, keep_ts=True))
 
 
 def user_activity_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """One profile row per user: messages sent, received, delivered, blocks made and received."""
     d = _decoded(spark, archive_dir)
     out = moderation.outcomes(d.messages, d.blocks, d.words, asof=True)
     return reports.user_activity_summary(out, rules.first_block_events(d.blocks))
 
 
 def word_hit_counts(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Per forbidden word, the delivered messages its masking step changed."""
     d = _decoded(spark, archive_dir)
     kept = blocking.drop_blocked(d.messages, rules.first_block_events(d.blocks), asof=True)
     return reports.word_hit_counts(kept, rules.first_word_events(d.words))
 
 
 def approx_distinct_senders_per_recipient(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Estimated distinct delivered senders per recipient (HyperLogLog++)."""
     d = _decoded(spark, archive_dir)
     kept = blocking.drop_blocked(d.messages, rules.first_block_events(d.blocks), asof=True)
     return reports.approx_distinct_senders(kept)
 
 
 def frame_bytes_per_day(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Per UTC day: frames and bytes in the archive and after moderation."""
     raw = archives.read_messages(spark, archive_dir)
     d = _decoded(spark, archive_dir)
     with_ts = decode.decode_message_frames(raw, keep=("ts",))

@@ -7,7 +7,7 @@ dates; frames are built from 8-digit hex integers and UTF-8 text.
 
 from __future__ import annotations
 
-from chatsieve.operators.reference_sql import DECODED_TABLES, _FOLD_ASOF, _FOLD_FINAL
+from chatsieve.operators.reference_sql import DECODED_TABLES, _FOLD_ASOF
 
 _UTC_DAY = "CAST(timezone('UTC', {ts}) AS DATE)"
 
