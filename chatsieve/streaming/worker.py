@@ -167,7 +167,7 @@ def moderate_batch(
             tables.append_batch(delivered, paths.moderated, batch_id)
             topic_folder.append_frames(encode.publish_filtered_messages(delivered), paths.published, batch_id)
 
-            received = status.groupBy("recipient_id").agg(F.count(F.lit(1)).alias("received"))
+            received = messages.groupBy("recipient_id").agg(F.count(F.lit(1)).alias("received"))
             deliveries = masked.groupBy("recipient_id").agg(
                 F.count(F.lit(1)).alias("delivered"),
                 F.sum(F.when(F.col("body") != F.col("_original"), 1).otherwise(0)).cast("bigint").alias("masked"),
