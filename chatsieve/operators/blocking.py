@@ -15,19 +15,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PAIR_KEYS = ["recipient_id", "sender_id"]
+def _pair_key(recipient, sender):
+    return F.struct(recipient.alias("recipient_id"), sender.alias("sender_id"))
 
 
 def _keyed_pairs(pairs: DataFrame) -> DataFrame:
+    """The pair table keyed by ``struct(recipient, sender)`` for the join.
+
+    Joining on one derived pair key (rather than on the two columns the
+    pair table was aggregated by) gives the pair side its own exchange on
+    the key, straight under the join.  AQE can split a skewed join partition
+    only in that shape, so a pair holding a large share of all messages is
+    spread over several tasks.  The pair table is far smaller than the
+    messages, so the extra exchange is cheap, and AQE still broadcasts it
+    instead when it is small.
+    """
     return pairs.select(
-        F.col("source_user_id").alias("_src"),
-        F.col("target_user_id").alias("_tgt"),
+        _pair_key(F.col("source_user_id"), F.col("target_user_id")).alias("_pair"),
         F.col("first_seq").alias("_since"),
     )
 
 
+def _keyed_messages(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("_key", _pair_key(F.col("recipient_id"), F.col("sender_id")))
+
+
 def _match(messages: DataFrame, keyed: DataFrame):
-    return (messages["recipient_id"] == keyed["_src"]) & (messages["sender_id"] == keyed["_tgt"])
+    return messages["_key"] == keyed["_pair"]
 
 
 def drop_blocked(messages: DataFrame, pairs: DataFrame, asof: bool) -> DataFrame:
@@ -37,10 +51,11 @@ def drop_blocked(messages: DataFrame, pairs: DataFrame, asof: bool) -> DataFrame
     apply; a block with equal seq does not.  Without it, every block applies.
     """
     keyed = _keyed_pairs(pairs)
-    cond = _match(messages, keyed)
+    mine = _keyed_messages(messages)
+    cond = _match(mine, keyed)
     if asof:
-        cond = cond & (keyed["_since"] < messages["seq"])
-    return messages.join(keyed, cond, "left_anti")
+        cond = cond & (keyed["_since"] < mine["seq"])
+    return mine.join(keyed, cond, "left_anti").drop("_key")
 
 
 def with_block_status(messages: DataFrame, pairs: DataFrame, asof: bool) -> DataFrame:
@@ -50,19 +65,21 @@ def with_block_status(messages: DataFrame, pairs: DataFrame, asof: bool) -> Data
     the pair key, so every message row is kept exactly once.
     """
     keyed = _keyed_pairs(pairs)
-    joined = messages.join(keyed, _match(messages, keyed), "left")
+    mine = _keyed_messages(messages)
+    joined = mine.join(keyed, _match(mine, keyed), "left")
     applies = keyed["_since"].isNotNull()
     if asof:
-        applies = applies & (keyed["_since"] < messages["seq"])
-    return joined.select(*[messages[c] for c in messages.columns], F.when(applies, keyed["_since"]).alias("blocked_since"))
+        applies = applies & (keyed["_since"] < mine["seq"])
+    return joined.select(*[mine[c] for c in messages.columns], F.when(applies, keyed["_since"]).alias("blocked_since"))
 
 
 def dropped_messages(messages: DataFrame, pairs: DataFrame) -> DataFrame:
     """Messages the as-of replay drops, with the first seq of their block."""
     keyed = _keyed_pairs(pairs)
-    cond = _match(messages, keyed) & (keyed["_since"] < messages["seq"])
-    return messages.join(keyed, cond, "inner").select(
-        messages["seq"], messages["sender_id"], messages["recipient_id"], keyed["_since"].alias("blocked_since")
+    mine = _keyed_messages(messages)
+    cond = _match(mine, keyed) & (keyed["_since"] < mine["seq"])
+    return mine.join(keyed, cond, "inner").select(
+        mine["seq"], mine["sender_id"], mine["recipient_id"], keyed["_since"].alias("blocked_since")
     )
 
 
