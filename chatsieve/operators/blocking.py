@@ -12,7 +12,9 @@ the data, and AQE broadcasts it at run time only when it is measured small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 def _pair_key(recipient, sender):
@@ -30,9 +32,11 @@ def _keyed_pairs(pairs: DataFrame) -> DataFrame:
     messages, so the extra exchange is cheap, and AQE still broadcasts it
     instead when it is small.
     """
+    batch = F.col("first_batch") if "first_batch" in pairs.columns else F.lit(None).cast("bigint")
     return pairs.select(
         _pair_key(F.col("source_user_id"), F.col("target_user_id")).alias("_pair"),
         F.col("first_seq").alias("_since"),
+        batch.alias("_batch"),
     )
 
 
@@ -58,17 +62,25 @@ def drop_blocked(messages: DataFrame, pairs: DataFrame, asof: bool) -> DataFrame
     return mine.join(keyed, cond, "left_anti").drop("_key")
 
 
-def with_block_status(messages: DataFrame, pairs: DataFrame, asof: bool) -> DataFrame:
+def with_block_status(
+    messages: DataFrame,
+    pairs: DataFrame,
+    asof: bool | Callable[[Column, Column], Column],
+) -> DataFrame:
     """Messages with ``blocked_since``: the first seq of the applying block.
 
     ``blocked_since`` is null when the message is delivered.  A left join on
-    the pair key, so every message row is kept exactly once.
+    the pair key, so every message row is kept exactly once.  ``asof`` may
+    also be a function of the pair's ``(first_seq, first_batch)`` columns
+    deciding whether a stored block applies to the message.
     """
     keyed = _keyed_pairs(pairs)
     mine = _keyed_messages(messages)
     joined = mine.join(keyed, _match(mine, keyed), "left")
     applies = keyed["_since"].isNotNull()
-    if asof:
+    if callable(asof):
+        applies = applies & asof(keyed["_since"], keyed["_batch"])
+    elif asof:
         applies = applies & (keyed["_since"] < mine["seq"])
     return joined.select(*[mine[c] for c in messages.columns], F.when(applies, keyed["_since"]).alias("blocked_since"))
 

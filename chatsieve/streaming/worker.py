@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve import schemas
-from chatsieve.operators import decode, encode, masking
+from chatsieve.operators import blocking, decode, encode, masking
 from chatsieve.plans.rule_store import RuleStore
 from chatsieve.sources import tables, topic_folder
 
@@ -145,13 +145,8 @@ def moderate_batch(
             ["source_user_id", "target_user_id"],
             "left_semi",
         )
-        matched = messages.join(
-            relevant,
-            (messages["recipient_id"] == relevant["source_user_id"]) & (messages["sender_id"] == relevant["target_user_id"]),
-            "left",
-        )
-        blocked = relevant["first_seq"].isNotNull() & pair_applies(relevant["first_seq"], relevant["first_batch"])
-        status = matched.select(*[messages[c] for c in messages.columns], blocked.alias("_blocked"))
+        status = blocking.with_block_status(messages, relevant, asof=pair_applies)
+        status = status.withColumn("_blocked", F.col("blocked_since").isNotNull()).drop("blocked_since")
 
         first_words = store.words(upto=batch_id)
         if order == "seq":
