@@ -31,3 +31,14 @@ def test_late_arrivals_same_with_many_ranges(spark, data_dir):
     one = sorted(tuple(r) for r in reports.late_arrivals(raw).collect())
     many = sorted(tuple(r) for r in reports.late_arrivals(raw, rows_per_range=500).collect())
     assert one == many and len(one) > 0
+
+
+def test_daily_reports_ignore_the_session_time_zone(spark, data_dir):
+    sf = f"{data_dir}/sf0.001"
+    want = sorted(tuple(r) for r in jobs.rule_events_per_day(spark, sf).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = sorted(tuple(r) for r in jobs.rule_events_per_day(spark, sf).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
