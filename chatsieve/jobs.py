@@ -18,7 +18,7 @@ from chatsieve.functions import frames
 from chatsieve.operators import blocking, decode, encode, masking, rules
 from chatsieve.plans import moderation, reports
 from chatsieve.session import run_dir
-from chatsieve.sources import archives, tables
+from chatsieve.sources import archives, tables, topic_folder
 
 
 def _decoded(spark: SparkSession, archive_dir: str) -> moderation.Decoded:
@@ -309,8 +309,6 @@ def moderate_archive(spark: SparkSession, archive_dir: str, output_dir: str | No
     quarantined(spark, archive_dir).write.parquet(f"{out}/quarantine")
     moderated(spark, archive_dir).write.parquet(f"{out}/moderated")
     result = spark.read.schema(schemas.MESSAGE).parquet(f"{out}/moderated")
-    from chatsieve.sources import topic_folder
-
     topic_folder.append_frames(encode.publish_filtered_messages(result), f"{out}/{schemas.FILTERED_TOPIC}", 0)
     return result
 
@@ -329,8 +327,6 @@ def moderate_final_rules(spark: SparkSession, archive_dir: str, table_dir: str |
 
 def publish_filtered_messages(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Moderated frames with a null key, appended to a topic folder."""
-    from chatsieve.sources import topic_folder
-
     encoded = encode.publish_filtered_messages(moderated(spark, archive_dir))
     target = f"{run_dir(spark, 'publish')}/{schemas.FILTERED_TOPIC}"
     topic_folder.append_frames(encoded, target, 0)
