@@ -68,7 +68,13 @@ class IncrementalModeration:
         last, hwm = self.marks()
         raw = {schemas.MESSAGES_TOPIC: messages, schemas.BLOCKS_TOPIC: blocks, schemas.WORDS_TOPIC: words}
         new = {t: df if hwm[t] is None else df.where(F.col("seq") > F.lit(hwm[t])) for t, df in raw.items()}
-        tops = {t: new[t].agg(F.max("seq")).first()[0] for t in _TOPICS}
+        # One aggregation over the three archives finds every topic's newest seq.
+        stacked = None
+        for t in _TOPICS:
+            part = new[t].select(F.lit(t).alias("topic"), "seq")
+            stacked = part if stacked is None else stacked.unionByName(part)
+        found = {r["topic"]: r["top"] for r in stacked.groupBy("topic").agg(F.max("seq").alias("top")).collect()}
+        tops = {t: found.get(t) for t in _TOPICS}
         if all(v is None for v in tops.values()):
             return None
         run_id = last + 1
