@@ -9,9 +9,9 @@ over the ordered dictionary array, evaluated in the JVM.
 
 The dictionary is attached to each message as one broadcast row.  Its size is
 checked first (:func:`checked_dictionary`): a dictionary above the broadcast
-budget is split into chunks of consecutive first-seq ranges and the chunks
-are folded one after the other, which gives the same result because the
-fold is sequential.  No message is ever paired with more than one row.
+budget is split into chunks of consecutive ranges of the dictionary order
+and the chunks are folded one after the other, which gives the same result
+because the fold is sequential.  No message is ever paired with more than one row.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ class Dictionary:
     """First-seen words split into chunks that are each safe to broadcast.
 
     ``chunks`` are ``first_words`` frames over consecutive, increasing
-    first-seq ranges; usually there is exactly one.
+    ranges of the dictionary order; usually there is exactly one.
     """
 
     chunks: tuple[DataFrame, ...]
@@ -48,8 +48,8 @@ def checked_dictionary(first_words: DataFrame) -> Dictionary:
 
     Runs one small aggregation over the first-seen words (not over the
     messages).  When the dictionary exceeds the budget, chunk boundaries are
-    first-seq quantiles computed by Spark; words sharing a first seq always
-    land in the same chunk.
+    quantiles of the leading order column (arrival batch, else first seq)
+    computed by Spark; words sharing that value always land in one chunk.
     """
     stats = first_words.agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length("word")), F.lit(0)).alias("bytes")
@@ -58,17 +58,20 @@ def checked_dictionary(first_words: DataFrame) -> Dictionary:
     parts = max(-(-n // MAX_CHUNK_WORDS), -(-size // MAX_CHUNK_BYTES), 1)
     if parts == 1:
         return Dictionary((first_words,))
+    # Chunks follow the dictionary order: by arrival batch when the rows
+    # carry one (the batch comes first in that order), else by first seq.
+    order = "first_batch" if "first_batch" in first_words.columns else "first_seq"
     # Twice as many cut points as needed absorbs the quantile error.
     probs = [i / (2 * parts) for i in range(1, 2 * parts)]
-    cuts = sorted(set(first_words.approxQuantile("first_seq", probs, 1.0 / (8 * parts))))
+    cuts = sorted(set(first_words.approxQuantile(order, probs, 1.0 / (8 * parts))))
     bounds = [None, *cuts, None]
     chunks = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (F.col("first_seq") >= F.lit(lo))
+            cond = cond & (F.col(order) >= F.lit(lo))
         if hi is not None:
-            cond = cond & (F.col("first_seq") < F.lit(hi))
+            cond = cond & (F.col(order) < F.lit(hi))
         chunks.append(first_words.where(cond))
     return Dictionary(tuple(chunks))
 
@@ -176,8 +179,9 @@ def mask_bodies(
 
     With ``asof`` a word applies to a message only when its first seq is
     smaller than the message's ``seq``; a function of the dictionary entry
-    (``first_batch, first_seq, word, mask``) can decide instead.  ``only_when`` restricts masking to
-    rows where it holds (other rows get a null ``out_col``).
+    (``first_batch, first_seq, word, mask``) can decide instead.
+    ``only_when`` restricts masking to rows where it holds (other rows get a
+    null ``out_col``).
     """
     out = spread(messages).withColumn("_masked", F.col(body_col))
     for chunk in dictionary.chunks:

@@ -86,3 +86,15 @@ def test_word_hits_count_only_changing_steps(spark):
     # "**" leaves text unchanged, so it never counts as a hit.
     assert hits[10] == ("***", ["ab", "*c"])
     assert hits[12] == ("**z", ["zz"])
+
+
+def test_chunks_follow_arrival_batches(spark, monkeypatch):
+    # Word "b" arrived in an earlier batch but carries a larger seq than "ab".
+    rows = [("ab", 5, 2), ("b", 9, 1), ("x", 1, 3)]
+    first = spark.createDataFrame(rows, "word string, first_seq bigint, first_batch bigint")
+    messages = spark.createDataFrame([(100, "ab")], "seq bigint, body string")
+    whole = masking.mask_bodies(messages, masking.checked_dictionary(first), asof=False).first()["body"]
+    monkeypatch.setattr(masking, "MAX_CHUNK_WORDS", 1)
+    chunked = masking.checked_dictionary(first)
+    assert len(chunked.chunks) > 1
+    assert masking.mask_bodies(messages, chunked, asof=False).first()["body"] == whole == "a*"
