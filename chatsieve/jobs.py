@@ -366,7 +366,7 @@ def _outcomes(spark: SparkSession, archive_dir: str, keep_ts: bool = False) -> D
     d = _decoded(spark, archive_dir)
     keep = ("ts",) if keep_ts else ()
     messages = decode.decode_message_frames(archives.read_messages(spark, archive_dir), keep=keep)
-    return moderation.outcomes(messages, d.blocks, d.words, asof=True)
+    return moderation.outcome_flags(messages, d.blocks, d.words, asof=True)
 
 
 def moderation_counts_per_recipient(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -387,7 +387,7 @@ def moderation_counts_per_day(spark: SparkSession, archive_dir: str) -> DataFram
 def user_activity_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
     """One profile row per user: messages sent, received, delivered, blocks made and received."""
     d = _decoded(spark, archive_dir)
-    out = moderation.outcomes(d.messages, d.blocks, d.words, asof=True)
+    out = moderation.outcome_flags(d.messages, d.blocks, d.words, asof=True)
     return reports.user_activity_summary(out, rules.first_block_events(d.blocks))
 
 

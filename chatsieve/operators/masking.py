@@ -228,3 +228,28 @@ def candidate_words(first_words: DataFrame, candidates: list[str]) -> DataFrame:
         [(w, i + 1) for i, w in enumerate(ordered)], "word string, rank bigint"
     ).join(first_words.select("word"), "word", "left_anti")
     return cands.crossJoin(top).select("word", (F.col("top") + F.col("rank")).alias("first_seq"))
+
+
+def flag_masked(
+    messages: DataFrame,
+    dictionary: Dictionary,
+    asof: bool | Applies,
+    only_when: Column | None = None,
+    out_col: str = "masked",
+) -> DataFrame:
+    """Add ``out_col``: whether masking would change the body at all.
+
+    The fold changes a body exactly when some applicable word that differs
+    from its own mask occurs in the original body: until the first such
+    step the text is the original, and words that do not occur in it change
+    nothing.  So the test needs no masked text: it is an ``exists`` over the
+    dictionary with ``contains``, which stops at the first hit.
+    """
+    out = spread(messages).withColumn(out_col, F.lit(False))
+    for chunk in dictionary.chunks:
+        dict_row = F.broadcast(_entries_with_masks(chunk))
+        hit = F.exists(_applicable(asof), lambda w: F.contains(F.col("body"), w["word"]) & (w["word"] != w["mask"]))
+        out = out.crossJoin(dict_row).withColumn(out_col, F.col(out_col) | hit).drop("_dict")
+    if only_when is not None:
+        out = out.withColumn(out_col, F.col(out_col) & only_when)
+    return out

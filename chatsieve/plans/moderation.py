@@ -72,6 +72,20 @@ def outcomes(messages: DataFrame, blocks: DataFrame, words: DataFrame, asof: boo
     return masked.withColumn("delivered", F.col("blocked_since").isNull())
 
 
+def outcome_flags(messages: DataFrame, blocks: DataFrame, words: DataFrame, asof: bool = True) -> DataFrame:
+    """Every decoded message row with ``delivered`` and ``masked`` flags.
+
+    Like :func:`outcomes` for counting: ``masked`` says whether the
+    delivered body differs from the original, found without building it.
+    """
+    pairs = rules.first_block_events(blocks)
+    dictionary = masking.checked_dictionary(rules.first_word_events(words))
+    status = blocking.with_block_status(messages, pairs, asof)
+    delivered = F.col("blocked_since").isNull()
+    flagged = masking.flag_masked(status, dictionary, asof, only_when=delivered)
+    return flagged.withColumn("delivered", delivered)
+
+
 def message_audit(messages: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFrame:
     """Each delivered message as received, with its delivered body."""
     received = F.format_string(

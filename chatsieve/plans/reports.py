@@ -1,7 +1,7 @@
 """Monitoring and capacity reports over the archives and moderation outcomes.
 
-Counting reports aggregate :func:`chatsieve.plans.moderation.outcomes`, one
-row per decoded message with its outcome, so each is a single partial
+Counting reports aggregate :func:`chatsieve.plans.moderation.outcome_flags`,
+one row per decoded message with its outcome, so each is a single partial
 aggregation (map-side combine) followed by one shuffle on the report key.
 A hot recipient or sender is pre-reduced on every task before that shuffle.
 """
@@ -20,7 +20,8 @@ def _flag(cond) -> F.Column:
 
 
 def _moderation_counts(out: DataFrame, key: str, total: str) -> DataFrame:
-    masked = F.col("delivered") & (F.col("delivered_body") != F.col("body"))
+    """Counts over :func:`~chatsieve.plans.moderation.outcome_flags` rows."""
+    masked = F.col("delivered") & F.col("masked")
     counts = out.groupBy(key).agg(
         F.count(F.lit(1)).alias(total),
         _flag(F.col("delivered")).alias("delivered"),
@@ -42,7 +43,7 @@ def counts_per_sender(out: DataFrame) -> DataFrame:
 def counts_per_day(out_with_ts: DataFrame) -> DataFrame:
     """Daily counts by the producer's send date (UTC date of ``ts``)."""
     day = utc_date(F.col("ts"))
-    masked = F.col("delivered") & (F.col("delivered_body") != F.col("body"))
+    masked = F.col("delivered") & F.col("masked")
     counts = out_with_ts.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         _flag(F.col("delivered")).alias("delivered"),

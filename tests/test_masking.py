@@ -98,3 +98,13 @@ def test_chunks_follow_arrival_batches(spark, monkeypatch):
     chunked = masking.checked_dictionary(first)
     assert len(chunked.chunks) > 1
     assert masking.mask_bodies(messages, chunked, asof=False).first()["body"] == whole == "a*"
+
+
+@settings(max_examples=30, deadline=None)
+@given(_small, st.lists(st.text(alphabet="ab*é😀 ", max_size=3), max_size=5))
+def test_masked_flag_equals_a_changed_body(spark, body, events):
+    words = spark.createDataFrame([(i + 1, w) for i, w in enumerate(events)], "seq bigint, word string")
+    dictionary = masking.checked_dictionary(rules.first_word_events(words))
+    messages = spark.createDataFrame([(1000, body)], "seq bigint, body string")
+    flagged = masking.flag_masked(messages, dictionary, asof=False).first()["masked"]
+    assert flagged == (_python_fold(body, events) != body)
