@@ -112,3 +112,30 @@ def test_dictionary_agent(spark, archive_dir):
     _stage(spark, archive_dir, [schemas.WORDS_TOPIC], run)
     assert _rows(holder["a"].dictionary()) == _rows(jobs.word_list(spark, archive_dir))
     assert _rows(holder["a"].events()) == _rows(jobs.word_list_history(spark, archive_dir))
+
+
+def test_arrival_order_applies_earlier_batches_whatever_the_seq(spark):
+    from chatsieve.operators import encode
+    from tests.conftest import envelopes
+
+    def frames_of(rows, schema, encoder, topic):
+        encoded = encoder(spark.createDataFrame(rows, schema)).collect()
+        return envelopes(spark, [(r["seq"], bytes(r["value"])) for r in encoded], topic)
+
+    msg_schema = "seq bigint, id bigint, sender_id bigint, recipient_id bigint, subject string, body string"
+    block = frames_of([(30, 1, 2)], "seq bigint, source_user_id bigint, target_user_id bigint", encode.encode_block_frames, "black_list")
+    late_message = frames_of([(20, 7, 2, 1, "s", "hello")], msg_schema, encode.encode_message_frames, "messages")
+    results = {}
+    for order in ("seq", "arrival"):
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        dirs = {t: f"{base}/topics/{t}" for t in schemas.ARCHIVE_TABLES}
+        for d in dirs.values():
+            spark.createDataFrame([], schemas.ENVELOPE_FILE).write.parquet(d)
+        worker = ModerationWorker(spark, dirs, f"{base}/worker", order=order)
+        # The block (seq 30) arrives first; the message (seq 20) one batch later.
+        block.write.mode("append").parquet(dirs[schemas.BLOCKS_TOPIC])
+        worker.start(available_now=True).awaitTermination()
+        late_message.write.mode("append").parquet(dirs[schemas.MESSAGES_TOPIC])
+        worker.start(available_now=True).awaitTermination()
+        results[order] = [r["seq"] for r in worker.moderated().collect()]
+    assert results == {"seq": [20], "arrival": []}
