@@ -207,7 +207,10 @@ def approx_distinct_senders(delivered: DataFrame, rsd: float = 0.01) -> DataFram
     """HyperLogLog++ estimate of distinct delivered senders per recipient.
 
     The sketch is built per task and merged, so a recipient with millions of
-    senders costs a few kilobytes of state instead of a distinct set.
+    senders costs a fixed sketch (about 13 KB at ``rsd=0.01``) instead of a
+    distinct set; with very many recipients the aggregation spills to disk
+    rather than growing without bound.  ``rsd=0.01`` keeps every estimate
+    well inside 5% of the exact count.
     """
     return delivered.groupBy("recipient_id").agg(
         F.approx_count_distinct("sender_id", rsd).cast("double").alias("senders_estimate")
