@@ -23,8 +23,10 @@ def _jobs() -> dict:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "archive_dir"]:
+        params = list(inspect.signature(fn).parameters.values())
+        names = [p.name for p in params]
+        extra_required = [p for p in params[2:] if p.default is inspect.Parameter.empty]
+        if names[:2] == ["spark", "archive_dir"] and not extra_required:
             found[name] = fn
     return found
 
