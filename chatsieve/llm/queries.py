@@ -6,9 +6,12 @@ row per document, page or record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatsieve.llm.packing import pack_documents
+from chatsieve.llm.quality_classifier import score_quality
+from chatsieve.llm.quality_rules import filter_by_rules
 from chatsieve.llm.token_files import read_token_files, write_token_files
 from chatsieve.llm.tokenizing import tokenizer_file
 from chatsieve.session import run_dir
@@ -20,6 +23,23 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def id_remainder(divisor: int) -> Column:
+    """A fold for each document: the checksum of its id as text, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def rule_filtered_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts and the verdict of the voting rules."""
+    return filter_by_rules(spark, documents(spark, sf_dir))
+
+
+def classified_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score; the labels of fold 2 of 4 are held out."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scored = score_quality(spark, documents(spark, sf_dir), labels, id_remainder(4) != 2)
+    return scored.select("doc_id", (id_remainder(4) == 2).alias("held_out"), "score", "predicted")
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return pack_documents(spark, documents(spark, sf_dir), tokenizer_file(TOKENIZER))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are taken in slices of about this many bytes, so that the arrays of a task stay small.
 SLICE_BYTES = 2 << 20
@@ -34,9 +35,8 @@ _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batch`` in order, cut where the texts of a slice pass ``limit`` bytes."""
-    sizes = np.cumsum(batch.column(column).cast(pa.large_string()).fill_null("").to_numpy(zero_copy_only=False).size and
-                      np.asarray(pa.compute.binary_length(batch.column(column)).fill_null(0), dtype=np.int64))
+    """The rows of ``batch`` in order, cut where the texts of a slice would pass ``limit`` bytes."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:
         before = sizes[start - 1] if start else 0
@@ -54,6 +54,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty byte run ``data[start:end]``."""
+    lengths = ends - starts
+    if not len(lengths):
+        return np.zeros(0, np.uint64)
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
+    powers = np.full(int(lengths.max()), _BASE, np.uint64)
+    powers[0] = 1
+    codes = _BYTE_CODES[data[place + np.repeat(starts, lengths)]] * np.cumprod(powers, dtype=np.uint64)[place]
+    return mix(np.add.reduceat(codes, first) + lengths.astype(np.uint64))
+
+
 @dataclass
 class Words:
     """Hashes of the words of several texts, in order; ``bounds`` are the n + 1 word offsets between the texts."""
@@ -80,17 +93,7 @@ def hashed_words(texts: pa.Array, lower: bool = False) -> Words:
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     bounds = np.searchsorted(starts, offsets)
-    if not len(starts):
-        return Words(np.zeros(0, np.uint64), bounds, starts, ends)
-    lengths = ends - starts
-    powers = np.full(int(lengths.max()), _BASE, np.uint64)
-    powers[0] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))) if starts[0] == 0 else None
-    if place is None:
-        place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate(([0], starts, [len(data)]))))
-    codes = np.where(inside[1:-1], _BYTE_CODES[data] * powers[np.minimum(place, len(powers) - 1)], np.uint64(0))
-    return Words(mix(np.add.reduceat(codes, starts) + lengths.astype(np.uint64)), bounds, starts, ends)
+    return Words(hash_runs(data, starts, ends), bounds, starts, ends)
 
 
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
