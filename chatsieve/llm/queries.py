@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsieve.llm.decontamination import find_passages
 from chatsieve.llm.packing import pack_documents
 from chatsieve.llm.quality_classifier import score_quality
 from chatsieve.llm.quality_rules import filter_by_rules
@@ -33,6 +34,11 @@ def rule_filtered_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return filter_by_rules(spark, documents(spark, sf_dir))
 
 
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the passage and how many edits apart they are."""
+    return find_passages(spark, documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
 def classified_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality score; the labels of fold 2 of 4 are held out."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
