@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.llm.decontamination import find_passages
+from chatsieve.llm.language_model import score_texts
 from chatsieve.llm.packing import pack_documents
 from chatsieve.llm.quality_classifier import score_quality
 from chatsieve.llm.quality_rules import filter_by_rules
@@ -39,6 +40,14 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_passages(spark, documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+def model_scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by the language model; fold 2 of 7 is held out."""
+    scored = score_texts(spark, documents(spark, sf_dir), id_remainder(7) != 2)
+    return scored.withColumn("held_out", id_remainder(7) == 2).select(
+        *("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    )
+
+
 def classified_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality score; the labels of fold 2 of 4 are held out."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
