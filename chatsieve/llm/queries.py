@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm.decontamination import find_passages
 from chatsieve.llm.language_model import score_texts
+from chatsieve.llm.near_duplicates import near_duplicates
 from chatsieve.llm.packing import pack_documents
 from chatsieve.llm.quality_classifier import score_quality
 from chatsieve.llm.quality_rules import filter_by_rules
+from chatsieve.llm.repeated_text import find_repeated_text
 from chatsieve.llm.token_files import read_token_files, write_token_files
 from chatsieve.llm.tokenizing import tokenizer_file
 from chatsieve.session import run_dir
@@ -55,6 +57,18 @@ def classified_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", (id_remainder(4) == 2).alias("held_out"), "score", "predicted")
 
 
+def grouped_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies: a Jaccard similarity of at least 0.85 over three-word shingles."""
+    return near_duplicates(spark, documents(spark, sf_dir), words=3, percent=85)
+
+
+def repeated_text_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document also occurs elsewhere in 400 bytes or more, and a digest of the rest."""
+    return find_repeated_text(spark, documents(spark, sf_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return pack_documents(spark, documents(spark, sf_dir), tokenizer_file(TOKENIZER))
