@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.llm.components import connected_components, dealt_in_blocks
-from chatsieve.llm.words import hashed_words, mix, shingles, slices
+from chatsieve.llm.words import HASH_BASE, hashed_words, mix, shingles, slices
 from chatsieve.session import run_dir
 
 REGISTERS = 128
@@ -157,7 +157,7 @@ def banded(nodes: DataFrame, similarity: float) -> DataFrame:
                 cut = registers[filed].reshape(len(filed), bands, -1).astype(np.uint64)
                 key = np.zeros(cut.shape[:2], np.uint64) + np.arange(bands, dtype=np.uint64) + np.uint64(bands << 8)
                 for i in range(cut.shape[2]):
-                    key = mix(key * np.uint64(0x9E3779B97F4A7C15) + cut[:, :, i])
+                    key = mix(key * np.uint64(HASH_BASE) + cut[:, :, i])
                 full = cut.any(axis=2)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key[full].view(np.int64)), pa.array(np.repeat(node[filed], full.sum(axis=1)))], ["bucket", "node"]

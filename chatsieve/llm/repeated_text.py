@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.llm.components import dealt_in_blocks
-from chatsieve.llm.words import _BYTE_CODES, mix, slices, text_bytes
+from chatsieve.llm.words import BYTE_CODES, HASH_BASE, mix, slices, text_bytes
 from chatsieve.session import run_dir
 
 GRAM = 50
@@ -50,13 +50,11 @@ def anchors(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none
-    grams, size = _BYTE_CODES[data], 1
-    base = np.uint64(0x9E3779B97F4A7C15)
-    bits, power = bin(GRAM)[3:], base  # the hash of a gram from those of its halves
-    for bit in bits:
-        grams, size, power = grams[:-size] * power + grams[size:], 2 * size, power * power
+    grams, size = BYTE_CODES[data], 1
+    for bit in bin(GRAM)[3:]:  # the hash of a gram from those of its halves
+        grams, size = grams[:-size] * np.uint64(pow(HASH_BASE, size, 1 << 64)) + grams[size:], 2 * size
         if bit == "1":
-            grams, size, power = grams[:-1] * base + _BYTE_CODES[data[size:]], size + 1, power * base
+            grams, size = grams[:-1] * np.uint64(HASH_BASE) + BYTE_CODES[data[size:]], size + 1
     grams = mix(grams) | np.uint64(1)
     width = length - GRAM + 1
     least = _sliding(np.minimum, grams, width)
@@ -211,6 +209,17 @@ def _spans(length: int):
     return run
 
 
+def without_repeated_text(spark: SparkSession, docs: DataFrame, length: int = 400) -> DataFrame:
+    """``docs`` with ``text`` replaced by what ``find_repeated_text`` keeps of it, and ``n_chars`` counted anew.
+
+    Bytes of a character that was cut through go with the rest of it.
+    """
+    kept = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    text = F.when(F.col("n_removed") > 0, kept).otherwise(F.col("text"))
+    cut = find_repeated_text(spark, docs, length).withColumn("text", text)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
 def find_repeated_text(spark: SparkSession, docs: DataFrame, length: int = 400, block: int = BLOCK) -> DataFrame:
     """Remove from ``docs`` every byte in a string of ``length`` bytes that starts at another place too.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.llm.words import hash_runs, hashed_words, slices, text_bytes
+from chatsieve.llm.words import HASH_BASE, hash_runs, hashed_words, slices, text_bytes
 
 #: Words in the windows that are searched for repeats.
 WINDOW = 5
@@ -82,7 +82,7 @@ def text_stats(texts: pa.Array) -> dict[str, np.ndarray]:
     at = np.flatnonzero(left >= WINDOW)
     rolled = np.zeros(len(at), np.uint64)
     for i in range(WINDOW):
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + words.hashes[at + i]
+        rolled = rolled * np.uint64(HASH_BASE) + words.hashes[at + i]
     twice, _ = _found_twice(text_of[at], rolled)
     covered = np.zeros(len(words.hashes) + 1, np.int64)
     np.add.at(covered, at[twice], 1)

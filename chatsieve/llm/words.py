@@ -21,7 +21,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BASE = 0x9E3779B97F4A7C15
+HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -31,7 +31,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(HASH_BASE))
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -61,9 +61,9 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
         return np.zeros(0, np.uint64)
     first = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    powers = np.full(int(lengths.max()), _BASE, np.uint64)
+    powers = np.full(int(lengths.max()), HASH_BASE, np.uint64)
     powers[0] = 1
-    codes = _BYTE_CODES[data[place + np.repeat(starts, lengths)]] * np.cumprod(powers, dtype=np.uint64)[place]
+    codes = BYTE_CODES[data[place + np.repeat(starts, lengths)]] * np.cumprod(powers, dtype=np.uint64)[place]
     return mix(np.add.reduceat(codes, first) + lengths.astype(np.uint64))
 
 
@@ -110,7 +110,7 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         left = np.repeat(bounds[1:], counts) - np.arange(len(h))
         padded = np.concatenate((h, np.zeros(n, np.uint64)))
         for i in range(n):
-            rolled = rolled * np.uint64(_BASE) + np.where(left > i, padded[i : i + len(h)], np.uint64(0))
+            rolled = rolled * np.uint64(HASH_BASE) + np.where(left > i, padded[i : i + len(h)], np.uint64(0))
         keep = left >= n
         keep[bounds[:-1][(counts > 0) & (counts < n)]] = True
     owner = words.text_of[keep]
