@@ -29,7 +29,7 @@ GRAM = 50
 #: Eight-byte keys that multikey quicksort compares before the tries take over.
 SHALLOW = 3
 #: Anchors of one gram that one task compares at once.
-BLOCK = 20_000
+BLOCK = 40_000
 #: Anchors, of whole groups, that a task sorts together.
 CHUNK = 8_000
 
@@ -66,6 +66,30 @@ def anchors(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return text, at - offsets[text], grams[at].view(np.int64)
 
 
+def thinned(
+    text: np.ndarray, place: np.ndarray, gram: np.ndarray, length: int
+) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which anchors to keep, and text number, start and end of text that repeats itself.
+
+    Text that repeats every few bytes has an anchor in each turn.  All strings
+    in a long stretch of it occur one turn later or earlier too, so the stretch is
+    repeated text as it stands.  Other texts can only meet it in strings that
+    also lie near its ends, where the anchors stay.
+    """
+    step = np.diff(place)
+    turn = (np.diff(text) == 0) & (np.diff(gram) == 0) & (step <= GRAM)
+    new = np.ones(len(place), bool)
+    new[1:] = ~turn
+    new[2:] |= turn[:-1] & (step[1:] != step[:-1])
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(place)) - 1
+    run = np.cumsum(new) - 1
+    first, last = place[starts], place[ends] if len(starts) else place[:0]
+    inner = (place - first[run] > length + GRAM) & (last[run] - place > length + GRAM)
+    long = np.unique(run[inner])
+    return ~inner, (text[starts[long]], first[long], last[long] + GRAM)
+
+
 def blind_trie(strings: list[bytes]) -> tuple[list[int], list[int]]:
     """Order of equally long ``strings``, and for each the length of its common prefix with the one before.
 
@@ -243,11 +267,15 @@ def find_repeated_text(spark: SparkSession, docs: DataFrame, length: int = 400,
         for batch in batches:
             for part in slices(batch):
                 text, place, gram = anchors(part["text"], length)
-                yield pa.RecordBatch.from_arrays([part["node"].take(pa.array(text)), pa.array(place), pa.array(gram)], ["node", "place", "gram"])
+                keep, (own, start, end) = thinned(text, place, gram, length)
+                for columns in ((text[keep], place[keep], gram[keep], None), (own, start, None, end)):
+                    at, *values = (pa.nulls(len(columns[0]), pa.int64()) if c is None else pa.array(c) for c in columns)
+                    yield pa.RecordBatch.from_arrays([part["node"].take(at), *values], ["node", "place", "gram", "end"])
 
-    found = rows.mapInArrow(find_anchors, "node long, place long, gram long").join(texts.select("node"), "node", "left_semi")
+    found = rows.mapInArrow(find_anchors, "node long, place long, gram long, end long").join(texts.select("node"), "node", "left_semi")
     found.write.parquet(f"{folder}/anchors")
-    shared = dealt_in_blocks(spark.read.parquet(f"{folder}/anchors"), "gram", block)
+    found = spark.read.parquet(f"{folder}/anchors")
+    shared = dealt_in_blocks(found.filter("gram is not null").select("node", "place", "gram"), "gram", block)
     by_text = shared.groupBy("node").agg(F.collect_list(F.struct("gram", "one", "two", "place")).alias("anchors"))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,7 +298,8 @@ def find_repeated_text(spark: SparkSession, docs: DataFrame, length: int = 400,
     )
     sorted_around = around.repartition("gram", "one", "two").sortWithinPartitions("gram", "one", "two")
     sorted_around.mapInArrow(_spans(length), "node long, start long, end long").write.parquet(f"{folder}/spans")
-    spans = spark.read.parquet(f"{folder}/spans").groupBy("node").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    turning = found.filter("end is not null").select("node", F.col("place").alias("start"), "end")
+    spans = spark.read.parquet(f"{folder}/spans").unionByName(turning).groupBy("node").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     prints = texts.filter("copies > 1").select(F.struct("print").alias("copied"))
     copied = docs.select(node.alias("node"), F.struct(F.unhex(F.md5("text")).alias("print")).alias("own")).join(
