@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsieve.session import run_dir
+
 #: Header fields by ARC version, the length included.
 FIELDS = {b"1": 5, b"2": 10}
 #: Rows go on to Spark when their payloads pass this many bytes.
@@ -127,9 +129,11 @@ def mark_revisits(records: DataFrame, order: Column, least_bytes: int = 0) -> Da
     stay responses.  Payloads are not compared but by digest and length, and
     travel once, by their own record's identifier.
     """
-    light = records.filter((F.col("record_type") == "response") & (F.col("payload_bytes") >= least_bytes)).select(
+    spark, path = records.sparkSession, f"{run_dir(records.sparkSession, 'revisits')}/digests"
+    records.filter((F.col("record_type") == "response") & (F.col("payload_bytes") >= least_bytes)).select(
         "record_id", F.struct("payload_digest", "payload_bytes").alias("same"), order.alias("rank")
-    )
+    ).write.parquet(path)
+    light = spark.read.parquet(path)
     firsts = light.groupBy("same").agg(F.min_by("record_id", "rank").alias("first_id"), F.count("*").alias("n"))
     firsts = firsts.filter("n > 1").select(F.struct("same.payload_digest", "same.payload_bytes").alias("copy"), "first_id")
     # A key of its own on each side leaves both exchanges bare under the join, so that Spark can split a common payload.
