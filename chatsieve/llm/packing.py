@@ -115,7 +115,9 @@ def pack_histogram(counts: dict[int, int], size: int) -> list[tuple[tuple[int, .
         while repeats > 0:
             lengths = []
             for c in sorted(patterns[j], reverse=True):
-                n = next((n for n in members[c] if left.get(n, 0) > lengths.count(n)), None)
+                # The last document is the longest that still fits, so that rounding to classes leaves no gap.
+                fitting = range(size - sum(lengths), 0, -1) if len(lengths) == len(patterns[j]) - 1 else members[c]
+                n = next((n for n in fitting if left.get(n, 0) > lengths.count(n)), None)
                 if n is None:
                     break
                 lengths.append(n)

@@ -37,13 +37,13 @@ def votes_of(patterns: np.ndarray) -> np.ndarray:
     return np.stack([np.array(RULES[name])[levels[:, i]] for i, name in enumerate(LEVELS)], axis=1)
 
 
-def estimate_quality(votes: np.ndarray, counts: np.ndarray, steps: int = 200) -> np.ndarray:
+def estimate_quality(votes: np.ndarray, counts: np.ndarray, steps: int = 50) -> np.ndarray:
     """Probability that texts with these ``votes`` are good, by expectation-maximisation.
 
     A text is good or of one of several kinds of junk, one for each rule, as
     junk that one rule finds often looks fine to the others.  Given the kind, the
     rules vote independently; a rule that abstains says nothing.  The start takes nine tenths of the texts with bad
-    votes for junk.  Each vote gets half an extra count, which keeps rare votes
+    votes for junk.  Each vote gets a hundredth of an extra count, which keeps rare votes
     from becoming certain.
     """
     bad = (votes == BAD).astype(float)
@@ -52,9 +52,9 @@ def estimate_quality(votes: np.ndarray, counts: np.ndarray, steps: int = 200) ->
     cast = np.stack([votes == v for v in (GOOD, BAD)], axis=2).astype(float)
     for _ in range(steps):
         weight = share * counts[:, None]
-        rate = np.einsum("pk,prv->krv", weight, cast) + 0.5
+        rate = np.einsum("pk,prv->krv", weight, cast) + 0.01
         rate /= rate.sum(axis=2, keepdims=True)
-        fit = np.log(weight.sum(axis=0) + 0.5) + np.einsum("prv,krv->pk", cast, np.log(rate))
+        fit = np.log(weight.sum(axis=0) + 0.01) + np.einsum("prv,krv->pk", cast, np.log(rate))
         now = np.exp(fit - fit.max(axis=1, keepdims=True, initial=-np.inf))
         now /= now.sum(axis=1, keepdims=True)
         done = np.abs(now - share).max(initial=0) < 1e-9

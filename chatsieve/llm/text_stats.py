@@ -30,7 +30,7 @@ LEVELS = {
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_capitals", "n_letters", "n_exclamations",
     "n_echoes", "n_repeat_words", "n_dup_lines", "n_lines", "n_ends",
-)
+)
 
 
 def _table(chars: bytes) -> np.ndarray:

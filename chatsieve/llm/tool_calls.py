@@ -41,7 +41,7 @@ def argument_errors(tool: Column, arguments: Column, schemas: Schemas) -> Column
             absent = found.isNull() | (found == "VOID")
             errors.append(F.when(absent, F.lit(f"{parameter} is missing") if required else None).when(
                 ~found.rlike(f"^({TYPES[kind]})$"), F.lit(f"{parameter} is no {kind}")
-            ))
+            ))
         checks = checks.when(tool == name, F.array_compact(F.array(*errors)))
     return checks
 
