@@ -238,7 +238,7 @@ def top_blocking_users(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def approx_distinct_blockers_per_target(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Estimated distinct blockers per blocked user (HyperLogLog++)."""
+    """Estimated distinct blockers per blocked user, within 5%."""
     return reports.approx_distinct_blockers(_decoded(spark, archive_dir).blocks)
 
 
@@ -399,7 +399,7 @@ def word_hit_counts(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def approx_distinct_senders_per_recipient(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Estimated distinct delivered senders per recipient (HyperLogLog++)."""
+    """Estimated distinct delivered senders per recipient, within 5%."""
     d = _decoded(spark, archive_dir)
     kept = blocking.drop_blocked(d.messages, rules.first_block_events(d.blocks), asof=True)
     return reports.approx_distinct_senders(kept)

@@ -3,168 +3,139 @@
 The dictionary is applied as a left fold: starting from the body, each word
 in dictionary order replaces its left-to-right, non-overlapping literal
 occurrences in the previous word's output by one ``*`` per code point.  The
-order matters (on ``abc``, ``[bc, ab]`` gives ``a**``), so this is not a
-single regex alternation; it is Spark's ``aggregate`` higher-order function
-over the ordered dictionary array, evaluated in the JVM.
-
-The dictionary is attached to each message as one broadcast row.  Its size is
-checked first (:func:`checked_dictionary`): a dictionary above the broadcast
-budget is split into chunks of consecutive ranges of the dictionary order
-and the chunks are folded one after the other, which gives the same result
-because the fold is sequential.  No message is ever paired with more than one row.
+order matters: on ``abc``, ``[bc, ab]`` gives ``a**``.
+
+Few words can change a given body.  Masking only ever adds ``*``, so a word
+without ``*`` must occur in the body as sent, and one walk of an automaton
+over the body finds all that do.  The fold then takes these and the words that
+hold a ``*``, in dictionary order.  The cost of a message thus follows its length
+and its hits, not the size of the dictionary.
+
+The dictionary is not part of the rows.  It is cut by position in its order
+into chunks of bounded size, each sent to the executors once, and the chunks
+are folded one after the other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import ahocorasick
+import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.operators.rules import dictionary_entries
-from chatsieve.sources import tables
-
-# Broadcast budget of one dictionary chunk: at most this many words and
-# bytes of word text.  The dictionaries seen in practice hold hundreds of
-# entries, far below it.
+# A chunk sent to the executors holds at most this many words and bytes of word text.
 MAX_CHUNK_WORDS = 20_000
 MAX_CHUNK_BYTES = 16 * 1024 * 1024
 
+#: Whether a word counts for a message, from the word's first seq, its first batch (or None) and the message's seq.
+Applies = Callable[[int, int | None, int], bool]
+Entry = tuple[str, int, int | None]
+
 
 @dataclass(frozen=True)
 class Dictionary:
-    """First-seen words split into chunks that are each safe to broadcast.
-
-    ``chunks`` are ``first_words`` frames over consecutive, increasing
-    ranges of the dictionary order; usually there is exactly one.
-    """
+    """First-seen words in dictionary order, cut into chunks on the executors."""
 
-    chunks: tuple[DataFrame, ...]
+    chunks: tuple[Broadcast[list[Entry]], ...]
 
 
 def checked_dictionary(first_words: DataFrame) -> Dictionary:
-    """Measure the dictionary and split it into broadcastable chunks.
+    """Sort the first-seen words and send them out in chunks within the budget.
 
-    Runs one small aggregation over the first-seen words (not over the
-    messages).  When the dictionary exceeds the budget, chunk boundaries are
-    quantiles of the leading order column (arrival batch, else first seq)
-    computed by Spark; words sharing that value always land in one chunk.
+    Words are ordered by arrival batch where the rows carry one, then by first
+    seq, then by code points.  They pass the driver a chunk at a time.
     """
-    stats = first_words.agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length("word")), F.lit(0)).alias("bytes")
-    ).first()
-    n, size = int(stats["n"]), int(stats["bytes"])
-    parts = max(-(-n // MAX_CHUNK_WORDS), -(-size // MAX_CHUNK_BYTES), 1)
-    if parts == 1:
-        return Dictionary((first_words,))
-    # Chunks follow the dictionary order: by arrival batch when the rows
-    # carry one (the batch comes first in that order), else by first seq.
-    order = "first_batch" if "first_batch" in first_words.columns else "first_seq"
-    # Twice as many cut points as needed absorbs the quantile error.
-    probs = [i / (2 * parts) for i in range(1, 2 * parts)]
-    cuts = sorted(set(first_words.approxQuantile(order, probs, 1.0 / (8 * parts))))
-    bounds = [None, *cuts, None]
-    chunks = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col(order) >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col(order) < F.lit(hi))
-        chunks.append(first_words.where(cond))
+    order = ["first_batch", "first_seq", "word"] if "first_batch" in first_words.columns else ["first_seq", "word"]
+    sc = first_words.sparkSession.sparkContext
+    chunks, held, size = [], [], 0
+    for row in first_words.select(*order).orderBy(*order).toLocalIterator():
+        if len(held) >= MAX_CHUNK_WORDS or size >= MAX_CHUNK_BYTES:
+            chunks.append(sc.broadcast(held))
+            held, size = [], 0
+        held.append((row["word"], row["first_seq"], row["first_batch"] if len(order) == 3 else None))
+        size += len(row["word"].encode())
+    if held:
+        chunks.append(sc.broadcast(held))
     return Dictionary(tuple(chunks))
 
 
-def _entries_with_masks(first_words: DataFrame) -> DataFrame:
-    has_batch = "first_batch" in first_words.columns
-    return dictionary_entries(first_words).select(
-        F.transform(
-            "entries",
-            lambda e: F.struct(
-                (e["first_batch"] if has_batch else F.lit(None).cast("bigint")).alias("first_batch"),
-                e["first_seq"].alias("first_seq"),
-                e["word"].alias("word"),
-                F.repeat(F.lit("*"), F.char_length(e["word"])).alias("mask"),
-            ),
-        ).alias("_dict")
-    )
+class Folder:
+    """Folds the words of one chunk into texts."""
 
+    def __init__(self, entries: list[Entry]):
+        self.entries = entries
+        self.masks = ["*" * len(word) for word, _, _ in entries]
+        self.starred = [i for i, (word, _, _) in enumerate(entries) if "*" in word and word != self.masks[i]]
+        self.automaton = ahocorasick.Automaton()
+        for i, (word, _, _) in enumerate(entries):
+            if word and "*" not in word:
+                self.automaton.add_word(word, i)
+        self.automaton.make_automaton()
 
-Applies = Callable[[Column], Column]
+    def steps(self, text: str, seq: int, applies: Applies | None) -> Iterator[int]:
+        """Numbers of the words that count for the message and may change ``text``, in order."""
+        found = {i for _, i in self.automaton.iter(text)} if len(self.automaton) else set()
+        for i in sorted(found.union(self.starred)):
+            if applies is None or applies(*self.entries[i][1:], seq):
+                yield i
 
+    def fold(self, text: str, seq: int, applies: Applies | None) -> tuple[str, list[str]]:
+        """The masked text, and the words whose own step changed it."""
+        hits = []
+        for i in self.steps(text, seq, applies):
+            word = self.entries[i][0]
+            if word in text:
+                text = text.replace(word, self.masks[i])
+                hits.append(word)
+        return text, hits
 
-def _applicable(asof: bool | Applies) -> Column:
-    """The dictionary entries that apply to the current row.
 
-    ``True`` keeps words first seen before the row's ``seq``, ``False``
-    keeps all words, and a function of the entry struct decides itself.
-    """
-    if asof is False:
-        return F.col("_dict")
-    if asof is True:
-        return F.filter("_dict", lambda w: w["first_seq"] < F.col("seq"))
-    return F.filter("_dict", asof)
+#: Automata of this process, by the number of the broadcast chunk they are for.
+_folders: dict[int, Folder] = {}
 
 
-def _fold(body: Column, words: Column) -> Column:
-    return F.aggregate(words, body, lambda text, w: F.replace(text, w["word"], w["mask"]))
+def _folder(chunk: Broadcast[list[Entry]], number: int) -> Folder:
+    if number not in _folders:
+        if len(_folders) >= 8:
+            _folders.clear()
+        _folders[number] = Folder(chunk.value)
+    return _folders[number]
 
 
-def _fold_with_hits(body: Column, hits: Column, words: Column) -> Column:
-    """Fold that also records the words whose own step changed the text.
+def _earlier(first_seq: int, _: int | None, seq: int) -> bool:
+    return first_seq < seq
 
-    A step changes the text exactly when the word occurs in it and differs
-    from its own mask (a word of only ``*`` leaves the text as it is), so
-    the common miss costs one scan and allocates nothing.
-    """
 
-    def step(acc, w):
-        hit = F.contains(acc["text"], w["word"]) & (w["word"] != w["mask"])
-        return F.when(
-            hit,
-            F.struct(
-                F.replace(acc["text"], w["word"], w["mask"]).alias("text"),
-                F.array_append(acc["hits"], w["word"]).alias("hits"),
-            ),
-        ).otherwise(acc)
-
-    start = F.struct(body.alias("text"), hits.alias("hits"))
-    return F.aggregate(words, start, step)
-
-
-def spread(messages: DataFrame) -> DataFrame:
-    """Spread small inputs over all cores before masking.
-
-    Masking costs CPU per row (one scan of the text per word), far more than
-    moving the row once.  When the files behind the plan are too small to be
-    cut into one split per core (``spark.sql.files.maxPartitionBytes``
-    each), the rows are redistributed round-robin first; larger inputs
-    already scan in enough splits and pay no extra shuffle.  The decision
-    reads only file sizes, never the data.
-    """
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if _input_bytes(messages) < cores * split:
-        return messages.repartition(cores)
-    return messages
+def _rule(asof: bool | Applies) -> Applies | None:
+    """``True`` keeps words first seen before the message, ``False`` all words."""
+    return _earlier if asof is True else None if asof is False else asof
 
 
-def _bytes(setting: str) -> int:
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    text = setting.strip().lower().removesuffix("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
+def _folded(chunk: Broadcast[list[Entry]], asof: bool | Applies) -> Callable[..., Column]:
+    """A function of body and seq that gives ``text`` and ``hits``; a null body gives null."""
+    applies, number = _rule(asof), chunk._jbroadcast.id()
 
+    @F.pandas_udf("text string, hits array<string>")
+    def fold(bodies: pd.Series, seqs: pd.Series) -> pd.DataFrame:
+        folder = _folder(chunk, number)
+        rows = [(None, None) if b is None else folder.fold(b, s, applies) for b, s in zip(bodies, seqs)]
+        return pd.DataFrame(rows, columns=["text", "hits"])
 
-def _input_bytes(df: DataFrame) -> int:
-    """Total size of the files a plan reads (metadata only)."""
-    total = 0
-    for path in df.inputFiles():
-        total += tables.file_size(df.sparkSession, path)
-    return total
+    return fold
+
+
+def _fold_all(messages: DataFrame, dictionary: Dictionary, asof: bool | Applies, body: Column) -> DataFrame:
+    """``messages`` with ``_text``, the masked body, and ``_hits``, the words that changed it."""
+    out = messages.withColumn("_text", body).withColumn("_hits", F.array().cast("array<string>"))
+    for chunk in dictionary.chunks:
+        done = _folded(chunk, asof)(F.col("_text"), F.col("seq"))
+        out = out.withColumn("_done", done).withColumn("_text", F.col("_done.text"))
+        out = out.withColumn("_hits", F.concat("_hits", "_done.hits")).drop("_done")
+    return out
 
 
 def mask_bodies(
@@ -178,40 +149,22 @@ def mask_bodies(
     """Replace ``out_col`` with ``body_col`` masked by the dictionary.
 
     With ``asof`` a word applies to a message only when its first seq is
-    smaller than the message's ``seq``; a function of the dictionary entry
-    (``first_batch, first_seq, word, mask``) can decide instead.
+    smaller than the message's ``seq``; a function can decide instead.
     ``only_when`` restricts masking to rows where it holds (other rows get a
     null ``out_col``).
     """
-    out = spread(messages).withColumn("_masked", F.col(body_col))
-    for chunk in dictionary.chunks:
-        # One-row broadcast: each message meets exactly one dictionary row.
-        dict_row = F.broadcast(_entries_with_masks(chunk))
-        folded = _fold(F.col("_masked"), _applicable(asof))
-        if only_when is not None:
-            folded = F.when(only_when, folded)
-        out = out.crossJoin(dict_row).withColumn("_masked", folded).drop("_dict")
+    body = F.col(body_col) if only_when is None else F.when(only_when, F.col(body_col))
+    out = _fold_all(messages, dictionary, asof, body)
     names = list(messages.columns)
     if out_col not in names:
         names.append(out_col)
-    return out.select([F.col("_masked").alias(c) if c == out_col else F.col(c) for c in names])
+    return out.select([F.col("_text").alias(c) if c == out_col else F.col(c) for c in names])
 
 
 def mask_with_hits(messages: DataFrame, dictionary: Dictionary, asof: bool | Applies) -> DataFrame:
     """Mask ``body`` and add ``hits``: the words whose step changed it."""
-    out = spread(messages).withColumn(
-        "_acc", F.struct(F.col("body").alias("text"), F.array().cast("array<string>").alias("hits"))
-    )
-    for chunk in dictionary.chunks:
-        dict_row = F.broadcast(_entries_with_masks(chunk))
-        folded = _fold_with_hits(F.col("_acc.text"), F.col("_acc.hits"), _applicable(asof))
-        out = out.crossJoin(dict_row).withColumn("_acc", folded).drop("_dict")
-    return out.withColumn("body", F.col("_acc.text")).withColumn("hits", F.col("_acc.hits")).drop("_acc")
-
-
-def extend_dictionary(first_words: DataFrame, candidates: list[str]) -> DataFrame:
-    """The dictionary followed by the candidates it lacks, in given order."""
-    return first_words.unionByName(candidate_words(first_words, candidates))
+    out = _fold_all(messages, dictionary, asof, F.col("body"))
+    return out.withColumn("body", F.col("_text")).withColumn("hits", F.col("_hits")).drop("_text", "_hits")
 
 
 def candidate_words(first_words: DataFrame, candidates: list[str]) -> DataFrame:
@@ -237,19 +190,8 @@ def flag_masked(
     only_when: Column | None = None,
     out_col: str = "masked",
 ) -> DataFrame:
-    """Add ``out_col``: whether masking would change the body at all.
-
-    The fold changes a body exactly when some applicable word that differs
-    from its own mask occurs in the original body: until the first such
-    step the text is the original, and words that do not occur in it change
-    nothing.  So the test needs no masked text: it is an ``exists`` over the
-    dictionary with ``contains``, which stops at the first hit.
-    """
-    out = spread(messages).withColumn(out_col, F.lit(False))
-    for chunk in dictionary.chunks:
-        dict_row = F.broadcast(_entries_with_masks(chunk))
-        hit = F.exists(_applicable(asof), lambda w: F.contains(F.col("body"), w["word"]) & (w["word"] != w["mask"]))
-        out = out.crossJoin(dict_row).withColumn(out_col, F.col(out_col) | hit).drop("_dict")
-    if only_when is not None:
-        out = out.withColumn(out_col, F.col(out_col) & only_when)
-    return out
+    """Add ``out_col``: whether masking would change the body at all."""
+    body = F.col("body") if only_when is None else F.when(only_when, F.col("body"))
+    out = _fold_all(messages, dictionary, asof, body)
+    changed = F.coalesce(F.size("_hits") > 0, F.lit(False))
+    return out.withColumn(out_col, changed).drop("_text", "_hits")

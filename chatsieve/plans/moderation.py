@@ -131,9 +131,9 @@ def remoderation_diff(messages: DataFrame, blocks: DataFrame, words: DataFrame)
     )
 
 
-def _arrived_later(w):
+def _arrived_later(first_seq, _, seq):
     """Dictionary words first seen at or after the current message."""
-    return w["first_seq"] >= F.col("seq")
+    return first_seq >= seq
 
 
 def _status(blocked):

@@ -8,7 +8,7 @@ A hot recipient or sender is pre-reduced on every task before that shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.time import utc_date
@@ -155,16 +155,18 @@ def late_arrivals(archive: DataFrame, rows_per_range: int = 4_000_000) -> DataFr
     single global window would put the whole archive in one task, so the
     running maximum is computed as a distributed prefix:
 
-    1. range-partition ``(seq, ts)`` by ``seq`` (Spark samples the bounds;
-       copies of one seq land in the same range);
+    1. cut the seqs into ranges of equal width, so that a row's range depends
+       on nothing but its seq;
     2. take each range's maximum ts, and the maximum over all earlier
        ranges with a window over the few range summaries (broadcast back);
     3. within each range, a window ordered by ``seq`` over strictly smaller
        seqs, combined with the earlier ranges' maximum.
     """
     rows = archive.select("seq", "ts")
-    parts = max(1, -(-rows.count() // rows_per_range))
-    ranged = rows.repartitionByRange(parts, "seq").withColumn("_range", F.spark_partition_id())
+    count, low, high = rows.agg(F.count(F.lit(1)), F.min("seq"), F.max("seq")).first()
+    parts = max(1, -(-count // rows_per_range))
+    width = ((high or 0) - (low or 0)) // parts + 1
+    ranged = rows.withColumn("_range", F.floor((F.col("seq") - F.lit(low or 0)) / F.lit(width)))
     summary = ranged.groupBy("_range").agg(F.max("ts").alias("_range_max"))
     # One row per range, and at most one range per ``rows_per_range`` rows:
     # a window without partitioning, and a broadcast, of a bounded size.
@@ -203,25 +205,24 @@ def quarantine_summary(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("frames"))
 
 
-def approx_distinct_senders(delivered: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct delivered senders per recipient.
+def _distinct_estimate(column: str) -> Column:
+    """Estimated distinct values from a sketch that is exact for few values and within 2% for many."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(14))).cast("double")
 
-    The sketch is built per task and merged, so a recipient with millions of
-    senders costs a fixed sketch (about 13 KB at ``rsd=0.01``) instead of a
-    distinct set; with very many recipients the aggregation spills to disk
-    rather than growing without bound.  ``rsd=0.01`` keeps every estimate
-    well inside 5% of the exact count.
+
+def approx_distinct_senders(delivered: DataFrame) -> DataFrame:
+    """Estimated distinct delivered senders per recipient.
+
+    Each task builds a sketch per recipient and sketches are merged, so a
+    recipient with millions of senders costs some 16 KB and one with a few
+    senders a few bytes.
     """
-    return delivered.groupBy("recipient_id").agg(
-        F.approx_count_distinct("sender_id", rsd).cast("double").alias("senders_estimate")
-    )
+    return delivered.groupBy("recipient_id").agg(_distinct_estimate("sender_id").alias("senders_estimate"))
 
 
-def approx_distinct_blockers(blocks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct blockers per blocked user."""
-    return blocks.groupBy("target_user_id").agg(
-        F.approx_count_distinct("source_user_id", rsd).cast("double").alias("blockers_estimate")
-    )
+def approx_distinct_blockers(blocks: DataFrame) -> DataFrame:
+    """Estimated distinct blockers per blocked user."""
+    return blocks.groupBy("target_user_id").agg(_distinct_estimate("source_user_id").alias("blockers_estimate"))
 
 
 def sender_block_ratio(messages: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ class RuleStore:
 
     def merge_blocks(self, blocks: DataFrame, batch_id: int) -> bool:
         """Append the pairs of ``blocks`` (decoded events) not stored yet."""
-        if batch_id in tables.committed_batches(self.spark, self.pairs_path):
+        if tables.is_committed(self.spark, self.pairs_path, batch_id):
             return False
         batch = rules.first_block_events(blocks)
         stored = self.pairs(upto=batch_id - 1).select("source_user_id", "target_user_id")
@@ -89,7 +89,7 @@ class RuleStore:
 
     def merge_words(self, words: DataFrame, batch_id: int) -> bool:
         """Append the words of ``words`` (decoded events) not stored yet."""
-        if batch_id in tables.committed_batches(self.spark, self.words_path):
+        if tables.is_committed(self.spark, self.words_path, batch_id):
             return False
         batch = rules.first_word_events(words)
         fresh = batch.join(self.words(upto=batch_id - 1).select("word"), "word", "left_anti")

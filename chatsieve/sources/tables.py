@@ -4,7 +4,7 @@ Two layouts, both plain parquet folders on any Hadoop file system:
 
 * A **versioned table** (``<path>/version=NNNNNNNNNN/attempt=<id>/``) is replaced by
   writing a new complete version; readers take the highest version whose
-  write committed (Spark's ``_SUCCESS`` marker).  A reader therefore never
+  write committed (a ``_COMMITTED`` marker, written last).  A reader therefore never
   sees a half-written replacement, and nothing is deleted.
 * A **batch-appended table** (``<path>/batch=NNNNNNNNNN/attempt=<id>/``) gets
   one folder per logical batch.  A batch whose write already committed is
@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_SUCCESS = "_SUCCESS"
+_MARKER = "_COMMITTED"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -86,8 +86,8 @@ def _committed(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
     """Committed attempt folder per ``kind=N``; the first committed attempt wins."""
     pattern = re.compile(kind + r"=(\d+)/attempt=([^/]+)$")
     out: dict[int, str] = {}
-    for marker in glob(spark, f"{path.rstrip('/')}/{kind}=*/attempt=*/{_SUCCESS}"):
-        folder = marker[: -len(_SUCCESS) - 1]
+    for marker in glob(spark, f"{path.rstrip('/')}/{kind}=*/attempt=*/{_MARKER}"):
+        folder = marker[: -len(_MARKER) - 1]
         m = pattern.search(folder)
         if m:
             out.setdefault(int(m.group(1)), folder)
@@ -97,6 +97,7 @@ def _committed(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
 def _write_attempt(df: DataFrame, path: str, kind: str, n: int) -> None:
     target = f"{path.rstrip('/')}/{kind}={n:010d}/attempt={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(target)
+    write_text(df.sparkSession, f"{target}/{_MARKER}", "")
 
 
 # --- versioned tables -------------------------------------------------------
@@ -146,12 +147,17 @@ def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
     return _committed(spark, path, "batch")
 
 
+def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether a batch is complete; only its own folder is listed."""
+    return bool(glob(spark, f"{path.rstrip('/')}/batch={batch_id:010d}/attempt=*/{_MARKER}"))
+
+
 def append_batch(df: DataFrame, path: str, batch_id: int) -> bool:
     """Append ``df`` as batch ``batch_id`` unless that batch already committed.
 
     Returns True when this call wrote the batch.
     """
-    if batch_id in committed_batches(df.sparkSession, path):
+    if is_committed(df.sparkSession, path, batch_id):
         return False
     _write_attempt(df, path, "batch", batch_id)
     return True

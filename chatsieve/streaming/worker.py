@@ -103,8 +103,8 @@ def _rule_applies(order: str, batch_id: int):
             return same_batch_earlier
         return (first_batch < F.lit(batch_id)) | ((first_batch == F.lit(batch_id)) & same_batch_earlier)
 
-    def word_applies(w: Column) -> Column:
-        return pair_applies(w["first_seq"], w["first_batch"])
+    def word_applies(first_seq: int, first_batch: int, seq: int) -> bool:
+        return first_batch < batch_id or (first_batch == batch_id and first_seq < seq)
 
     return pair_applies, word_applies
 

@@ -90,7 +90,7 @@ def test_word_hits_count_only_changing_steps(spark):
 
 def test_chunks_follow_arrival_batches(spark, monkeypatch):
     # Word "b" arrived in an earlier batch but carries a larger seq than "ab".
-    rows = [("ab", 5, 2), ("b", 9, 1), ("x", 1, 3)]
+    rows = [("ab", 5, 2), ("b", 9, 1), ("x", 1, 2)]
     first = spark.createDataFrame(rows, "word string, first_seq bigint, first_batch bigint")
     messages = spark.createDataFrame([(100, "ab")], "seq bigint, body string")
     whole = masking.mask_bodies(messages, masking.checked_dictionary(first), asof=False).first()["body"]

@@ -3,6 +3,8 @@ the pair join is keyed by the pair."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from chatsieve import jobs
@@ -22,10 +24,13 @@ def archive_dir(data_dir):
     [jobs.moderated, jobs.moderation_counts_per_recipient, jobs.word_hit_counts, jobs.block_list_history,
      jobs.remoderation_diff, jobs.late_arrivals, jobs.user_activity_summary],
 )
-def test_batch_plans_have_no_python_evaluation(spark, archive_dir, query):
+def test_only_masking_leaves_the_jvm(spark, archive_dir, query):
     plan = _plan(query(spark, archive_dir))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+    for node in ("BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+    masks = query in (jobs.moderated, jobs.moderation_counts_per_recipient, jobs.word_hit_counts, jobs.remoderation_diff)
+    assert ("ArrowEvalPython [fold(" in plan) == masks
+    assert plan.count("ArrowEvalPython") == plan.count("ArrowEvalPython [fold(")
 
 
 def test_scan_reads_only_needed_columns(spark, archive_dir):
@@ -41,4 +46,5 @@ def test_block_join_is_keyed_by_pair(spark, archive_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "LeftAnti" in plan
-    assert "hashpartitioning(recipient_id" in plan.replace("#", "") or "hashpartitioning(" in plan
+    assert re.search(r"hashpartitioning\(_\w+#\d+", plan), plan
+    assert not re.search(r"hashpartitioning\(recipient_id#\d+L?, \d", plan)

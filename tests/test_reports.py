@@ -26,6 +26,29 @@ def test_approx_distinct_within_five_percent(spark, data_dir):
     assert worst <= 0.05
 
 
+def test_approx_distinct_is_right_for_many_small_keys(spark):
+    rows = spark.range(210_000).select((F.col("id") % 20_000).alias("k"), F.col("id").alias("v"))
+    rows = rows.where(F.col("v") < 20_000 * (1 + F.col("k") % 20)).select(
+        F.col("k").alias("target_user_id"), F.col("v").alias("source_user_id")
+    )
+    exact = rows.groupBy("target_user_id").agg(F.countDistinct("source_user_id").alias("n"))
+    off = F.abs(F.col("blockers_estimate") - F.col("n")) / F.col("n")
+    assert reports.approx_distinct_blockers(rows).join(exact, "target_user_id").select(F.max(off)).first()[0] <= 0.05
+
+
+def test_late_arrivals_by_hand(spark):
+    hour = 3_600_000_000
+    stamps = [10 * hour, 8 * hour, 10 * hour, 9 * hour, 9 * hour - 1, 12 * hour, 10 * hour]
+    rows = spark.createDataFrame([(i * 10, t) for i, t in enumerate(stamps)], "seq long, us long")
+    rows = rows.select("seq", F.timestamp_micros("us").alias("ts"))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        for per_range in (1, 2, 100):
+            got = sorted(map(tuple, reports.late_arrivals(rows, rows_per_range=per_range).select("seq", "lag_us").collect()))
+            assert got == [(10, 2 * hour), (40, hour + 1), (60, 2 * hour)]
+    spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_late_arrivals_same_with_many_ranges(spark, data_dir):
     raw = archives.read_messages(spark, f"{data_dir}/odd")
     one = sorted(tuple(r) for r in reports.late_arrivals(raw).collect())

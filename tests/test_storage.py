@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import types as T
@@ -32,7 +31,6 @@ def test_uncommitted_attempt_is_never_read(spark):
     # A folder without the commit marker stands for an attempt that died.
     dead = f"{base}/batch=0000000000/attempt=dead"
     spark.createDataFrame([(9,)], SCHEMA).write.parquet(dead)
-    os.remove(f"{dead}/_SUCCESS")
     assert tables.read_batches(spark, base, SCHEMA).count() == 0
     assert tables.append_batch(spark.createDataFrame([(1,)], SCHEMA), base, 0) is True
     assert [r["x"] for r in tables.read_batches(spark, base, SCHEMA).collect()] == [1]
