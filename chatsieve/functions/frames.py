@@ -53,8 +53,8 @@ def is_utf8(text: Column) -> Column:
 
 
 def uint32_bytes(n: Column) -> Column:
-    """4-byte big-endian encoding of an id already checked to be in range."""
-    return F.unhex(F.lpad(F.hex(n), 8, "0"))
+    """4-byte big-endian encoding of an id; null for one outside the 32-bit range."""
+    return F.when(in_uint32_range(n), F.unhex(F.lpad(F.hex(n), 8, "0")))
 
 
 def in_uint32_range(n: Column) -> Column:

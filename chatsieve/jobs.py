@@ -10,13 +10,15 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve import schemas
 from chatsieve.functions import frames
 from chatsieve.operators import blocking, decode, encode, masking, rules
-from chatsieve.plans import moderation, reports
+from chatsieve.plans import deliveries, erasure, moderation, redrive, reports
 from chatsieve.session import run_dir
 from chatsieve.sources import archives, tables, topic_folder
 
@@ -39,16 +41,36 @@ def archive_offset_check(spark: SparkSession, archive_dir: str) -> DataFrame:
     return archives.archive_offset_check(parts)
 
 
-def dedupe_archive_rows(spark: SparkSession, archive_dir: str, topic: str = schemas.MESSAGES_TOPIC) -> DataFrame:
-    """Compact one archive, dropping rows stored twice in full.
+def dedupe_archive_rows(spark: SparkSession, archive_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compact the three archives, dropping rows stored twice in full.
+
+    With ``out_dir`` equal to ``archive_dir`` the compacted archives replace the
+    originals for all readers, each once it is complete; by default they go to a
+    fresh run folder.
+    """
+    out = out_dir or run_dir(spark, "compacted")
+    for topic in schemas.ARCHIVE_TABLES:
+        archives.replace_archive(
+            archives.dedupe_archive_rows(archives.read_archive(spark, archive_dir, topic)), out, topic
+        )
+    return _all_rows(spark, out, list(schemas.ARCHIVE_TABLES))
+
+
+def _all_rows(spark: SparkSession, archive_dir: str, topics: list[str]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [archives.read_archive(spark, archive_dir, t) for t in topics])
 
-    The compacted archive is written as a new version of a versioned table,
-    which replaces the previous version only once the write is complete.
+
+def erase_users(
+    spark: SparkSession, archive_dir: str, users: list[int], out_dir: str | None = None, derived: tuple[str, ...] = ()
+) -> DataFrame:
+    """Remove every message and block that names one of ``users``; returns what is left.
+
+    ``out_dir`` works as for :func:`dedupe_archive_rows`; ``derived`` names
+    versioned tables made from the archives that are cleared too.
     """
-    compacted = archives.dedupe_archive_rows(archives.read_archive(spark, archive_dir, topic))
-    target = f"{run_dir(spark, 'compacted')}/{schemas.ARCHIVE_TABLES[topic]}"
-    tables.write_version(compacted, target)
-    return tables.read_current(spark, target, schemas.ENVELOPE_FILE)
+    out = out_dir or run_dir(spark, "erased")
+    erasure.erase_users(spark, archive_dir, users, out, derived)
+    return _all_rows(spark, out, [schemas.MESSAGES_TOPIC, schemas.BLOCKS_TOPIC])
 
 
 # --- decoding and quarantine ---------------------------------------------------
@@ -347,6 +369,37 @@ def remoderation_diff(spark: SparkSession, archive_dir: str) -> DataFrame:
     return moderation.remoderation_diff(d.messages, d.blocks, d.words)
 
 
+def moderate_once_per_send(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The as-of replay with every sent message once, whatever copies retries left; written as a table.
+
+    Copies are dropped before masking, so each body is masked once.
+    """
+    d = _decoded(spark, archive_dir)
+    raw = archives.read_messages(spark, archive_dir)
+    messages = decode.decode_message_frames(raw, keep=tuple(deliveries.POSITION))
+    kept = blocking.drop_blocked(messages, rules.first_block_events(d.blocks), asof=True)
+    once = deliveries.first_copy_per_send(kept, archives.read_delivery_log(spark, archive_dir))
+    dictionary = masking.checked_dictionary(rules.first_word_events(d.words))
+    target = f"{run_dir(spark, 'once-per-send')}/moderated"
+    tables.write_version(masking.mask_bodies(once.select(schemas.MESSAGE_COLUMNS), dictionary, asof=True), target)
+    return tables.read_current(spark, target, schemas.MESSAGE)
+
+
+def redrive_quarantined_messages(spark: SparkSession, archive_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Repair the text of quarantined messages and deliver them late, under the rules of their arrival.
+
+    ``state_dir`` holds the ``quarantine`` and ``moderated`` tables; a quarantine
+    that does not exist yet is filled from the archive.
+    """
+    state = state_dir or run_dir(spark, "redrive")
+    if tables.current_version(spark, f"{state}/quarantine") is None:
+        broken = decode.quarantine_message_frames(archives.read_messages(spark, archive_dir))
+        tables.write_version(broken, f"{state}/quarantine")
+    d = _decoded(spark, archive_dir)
+    redrive.redrive(spark, f"{state}/quarantine", f"{state}/moderated", d.blocks, d.words)
+    return redrive.redriven(spark, f"{state}/moderated")
+
+
 def recipient_inbox(spark: SparkSession, archive_dir: str, recipient_id: int) -> DataFrame:
     """One recipient's moderated inbox from the as-of replay."""
     d = _decoded(spark, archive_dir)
@@ -420,3 +473,14 @@ def sender_block_ratio(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Share of each sender's recipients who blocked it, for spam scoring."""
     d = _decoded(spark, archive_dir)
     return reports.sender_block_ratio(d.messages, rules.first_block_events(d.blocks))
+
+
+def delivery_latency_per_day(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Per UTC day: how long messages took from their first attempt to the broker."""
+    return deliveries.delivery_latency_per_day(archives.read_delivery_log(spark, archive_dir))
+
+
+def reconcile_deliveries(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Sends that were lost, failed, stored twice, or stored without the producer knowing."""
+    log = archives.read_delivery_log(spark, archive_dir)
+    return deliveries.reconcile_deliveries(log, archives.read_messages(spark, archive_dir))

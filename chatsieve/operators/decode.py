@@ -36,6 +36,16 @@ def decode_message_frames(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> D
     return staged.where("_text_ok").select("seq", "id", "sender_id", "recipient_id", "subject", "body", *keep)
 
 
+def repair_message_frames(envelopes: DataFrame) -> DataFrame:
+    """Messages whose subject or body is not UTF-8, each ill-formed part replaced by U+FFFD.
+
+    Takes archive or quarantine rows; those with a null value or sound text are left out.
+    """
+    staged = _message_stage(envelopes.where(F.col("value").isNotNull())).where("not _text_ok")
+    text = [F.make_valid_utf8(c).alias(c) for c in ("subject", "body")]
+    return staged.select("seq", "id", "sender_id", "recipient_id", *text)
+
+
 def quarantine_message_frames(envelopes: DataFrame) -> DataFrame:
     """Message rows that cannot be decoded, as ``seq, reason, value``."""
     staged = _message_stage(envelopes)

@@ -3,7 +3,8 @@ that cannot be framed.
 
 Encoders expect records that :func:`reject_unencodable_messages` and
 :func:`reject_unencodable_blocks` accept: no null field and every id within
-the unsigned 32-bit range.  Use :func:`encodable_messages` /
+the unsigned 32-bit range.  Any other record gets a null value, never a wrong
+frame.  Use :func:`encodable_messages` /
 :func:`encodable_blocks` to keep only those rows before encoding, and write
 the rejects aside instead of failing the export.
 """
@@ -75,7 +76,8 @@ _MESSAGE_FIELDS = ["id", "sender_id", "recipient_id", "subject", "body"]
 _BLOCK_FIELDS = ["source_user_id", "target_user_id"]
 
 
-def _message_reason() -> Column:
+def message_reason() -> Column:
+    """Why a message record cannot be framed, or null."""
     null_any = F.lit(False)
     for c in _MESSAGE_FIELDS:
         null_any = null_any | F.col(c).isNull()
@@ -87,7 +89,8 @@ def _message_reason() -> Column:
     return _reason(null_any, out_of_range)
 
 
-def _block_reason() -> Column:
+def block_reason() -> Column:
+    """Why a block record cannot be framed, or null."""
     null_any = F.col("source_user_id").isNull() | F.col("target_user_id").isNull()
     out_of_range = ~(
         frames.in_uint32_range(F.col("source_user_id")) & frames.in_uint32_range(F.col("target_user_id"))
@@ -95,22 +98,27 @@ def _block_reason() -> Column:
     return _reason(null_any, out_of_range)
 
 
+def word_reason() -> Column:
+    """Why a word record cannot be framed, or null."""
+    return F.when(F.col("word").isNull(), F.lit(NULL_FIELD))
+
+
 def reject_unencodable_messages(records: DataFrame) -> DataFrame:
     """``seq, reason`` for message records that cannot be framed."""
-    return records.select("seq", _message_reason().alias("reason")).where(F.col("reason").isNotNull())
+    return records.select("seq", message_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def encodable_messages(records: DataFrame) -> DataFrame:
-    return records.where(_message_reason().isNull())
+    return records.where(message_reason().isNull())
 
 
 def reject_unencodable_blocks(records: DataFrame) -> DataFrame:
     """``seq, reason`` for block records that cannot be framed."""
-    return records.select("seq", _block_reason().alias("reason")).where(F.col("reason").isNotNull())
+    return records.select("seq", block_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def encodable_blocks(records: DataFrame) -> DataFrame:
-    return records.where(_block_reason().isNull())
+    return records.where(block_reason().isNull())
 
 
 def noncanonical_message_frames(envelopes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ dates; frames are built from 8-digit hex integers and UTF-8 text.
 
 from __future__ import annotations
 
-from chatsieve.operators.reference_sql import DECODED_TABLES, _FOLD_ASOF
+from chatsieve.operators.reference_sql import DECODED_TABLES, MODERATED_ASOF, _FOLD_ASOF
 
 _UTC_DAY = "CAST(timezone('UTC', {ts}) AS DATE)"
 
@@ -58,8 +58,9 @@ SELECT topic, kafka_partition, count(*) AS rows, count(DISTINCT kafka_offset) AS
 FROM allrows GROUP BY topic, kafka_partition
 """
 
-DEDUPED_MESSAGE_ARCHIVE = """
-SELECT DISTINCT seq, topic, kafka_partition, kafka_offset, ts, key, value FROM message_frames
+DEDUPED_ARCHIVES = """
+SELECT DISTINCT * FROM message_frames UNION ALL SELECT DISTINCT * FROM block_frames
+UNION ALL SELECT DISTINCT * FROM word_frames
 """
 
 RETRY_DUPLICATE_FRAMES = """
@@ -215,3 +216,38 @@ SELECT c.sender_id, count(*) AS recipients,
                                   AND p.target_user_id = c.sender_id)))::DOUBLE / count(*) AS block_ratio
 FROM contacts c GROUP BY c.sender_id
 """
+
+DELIVERY_LATENCY_PER_DAY = f"""
+WITH sends AS (
+  SELECT {_UTC_DAY.format(ts='min(sent_at)')} AS day, epoch_us(min(arrived_at)) - epoch_us(min(sent_at)) AS delay
+  FROM delivery_log GROUP BY send_id),
+ranked AS (
+  SELECT *, count(delay) OVER (PARTITION BY day ORDER BY delay NULLS LAST RANGE UNBOUNDED PRECEDING) AS reached,
+    count(delay) OVER (PARTITION BY day) AS total
+  FROM sends)
+SELECT day, count(*), count(delay), min(delay) FILTER (delay IS NOT NULL AND 100 * reached >= 50 * total),
+  min(delay) FILTER (delay IS NOT NULL AND 100 * reached >= 95 * total), max(delay)
+FROM ranked GROUP BY day
+"""
+
+RECONCILED_DELIVERIES = """
+WITH sends AS (
+  SELECT send_id, count(*) AS attempts, bool_or(error IS NULL) AS acknowledged FROM delivery_log GROUP BY send_id),
+stored AS (
+  SELECT send_id, count(DISTINCT seq) AS copies FROM delivery_log JOIN message_frames USING (kafka_partition, kafka_offset)
+  GROUP BY send_id),
+found AS (SELECT send_id, attempts, acknowledged, coalesce(copies, 0) AS copies FROM sends LEFT JOIN stored USING (send_id))
+SELECT send_id,
+  CASE WHEN copies > 1 THEN 'duplicated' WHEN copies = 1 THEN 'unreported' WHEN acknowledged THEN 'lost' ELSE 'failed' END,
+  attempts, copies
+FROM found WHERE copies <> 1 OR NOT acknowledged
+"""
+
+MODERATED_ONCE_PER_SEND = f"""
+WITH moderated AS (SELECT DISTINCT * FROM ({MODERATED_ASOF})),
+positions AS (SELECT DISTINCT seq, kafka_partition, kafka_offset FROM message_frames),
+sent AS (
+  SELECT seq, min(send_id) AS send_id FROM positions JOIN delivery_log USING (kafka_partition, kafka_offset) GROUP BY seq)
+SELECT m.* FROM moderated m LEFT JOIN sent USING (seq)
+QUALIFY send_id IS NULL OR row_number() OVER (PARTITION BY send_id ORDER BY seq) = 1
+"""

@@ -48,6 +48,22 @@ WORD_STATE = T.StructType(
 )
 
 
+def rule_differences(stored_pairs: DataFrame, stored_words: DataFrame, pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Rules that a store lacks, holds in excess, or dates differently than first-seen tables."""
+
+    def compare(kind: str, stored: DataFrame, expected: DataFrame, keys: list[str]) -> DataFrame:
+        left = stored.select(*keys, F.col("first_seq").alias("stored_seq"))
+        right = expected.select(*keys, F.col("first_seq").alias("archive_seq"))
+        both = left.join(right, keys, "full").where(~F.col("stored_seq").eqNullSafe(F.col("archive_seq")))
+        return both.withColumn("kind", F.lit(kind))
+
+    users = ["source_user_id", "target_user_id"]
+    found = compare("block", stored_pairs, pairs, users).unionByName(
+        compare("word", stored_words, words, ["word"]), allowMissingColumns=True
+    )
+    return found.select("kind", *users, "word", "stored_seq", "archive_seq")
+
+
 class RuleStore:
     """First-seen block pairs and words kept under ``base``."""
 

@@ -109,6 +109,18 @@ QUARANTINE = T.StructType(
     ]
 )
 
+DELIVERY_ATTEMPT = T.StructType(
+    [
+        T.StructField("attempt_id", T.LongType()),
+        T.StructField("send_id", T.LongType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("kafka_partition", T.IntegerType()),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
 MESSAGE_COLUMNS = [f.name for f in MESSAGE.fields]
 
 # Quarantine and reject reasons.

@@ -14,19 +14,33 @@ from pyspark.sql import functions as F
 from chatsieve.schemas import (
     ARCHIVE_TABLES,
     BLOCKS_TOPIC,
+    DELIVERY_ATTEMPT,
     ENVELOPE,
     ENVELOPE_FILE,
     MESSAGES_TOPIC,
     WORDS_TOPIC,
 )
+from chatsieve.sources import tables
 
 
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared envelope schema."""
 
 
-def table_path(archive_dir: str, topic: str) -> str:
-    return f"{archive_dir.rstrip('/')}/{ARCHIVE_TABLES[topic]}.parquet"
+def table_path(spark: SparkSession, archive_dir: str, topic: str) -> str:
+    """Where the rows of an archive are: its newest replacement, or else the original table."""
+    table = f"{archive_dir.rstrip('/')}/{ARCHIVE_TABLES[topic]}"
+    return tables.current_folder(spark, table) or f"{table}.parquet"
+
+
+def replace_archive(rows: DataFrame, archive_dir: str, topic: str) -> None:
+    """Let ``rows`` take the place of an archive; readers see the old one until all are written."""
+    tables.write_version(rows, f"{archive_dir.rstrip('/')}/{ARCHIVE_TABLES[topic]}")
+
+
+def read_delivery_log(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The log of delivery attempts kept beside the archives."""
+    return spark.read.schema(DELIVERY_ATTEMPT).parquet(f"{archive_dir.rstrip('/')}/delivery_log.parquet")
 
 
 def check_schema(spark: SparkSession, path: str) -> None:
@@ -50,7 +64,7 @@ def read_envelope_files(spark: SparkSession, path: str, validate: bool = True) -
 
 def read_archive(spark: SparkSession, archive_dir: str, topic: str) -> DataFrame:
     """Raw rows of the archive of ``topic`` (all envelope columns)."""
-    return read_envelope_files(spark, table_path(archive_dir, topic))
+    return read_envelope_files(spark, table_path(spark, archive_dir, topic))
 
 
 def read_messages(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -87,15 +101,8 @@ def dedupe_archive_rows(archive: DataFrame) -> DataFrame:
     """One row per ``seq``: rows sharing a seq are copies of one record.
 
     Producer retries carry the same value under a new seq and are all kept.
-    Copies are rare, so whole rows are not shuffled: a count per ``seq``
-    (a few bytes per row, combined map-side) finds the repeated seqs, rows
-    with a unique seq pass straight through, and only the repeated ones are
-    deduplicated.
     """
-    repeated = archive.groupBy("seq").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("seq")
-    single = archive.join(repeated, "seq", "left_anti")
-    copies = archive.join(repeated, "seq", "left_semi").dropDuplicates(["seq"])
-    return single.unionByName(copies)
+    return archive.dropDuplicates(["seq"])
 
 
 def archive_offset_check(archives: list[DataFrame]) -> DataFrame:

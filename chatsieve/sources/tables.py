@@ -131,6 +131,18 @@ def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(found[max(found)])
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of an existing versioned table, with its stored schema."""
+    found = _committed(spark, path, "version")
+    return spark.read.parquet(found[max(found)])
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder of the current version, or None where no version exists."""
+    found = _committed(spark, path, "version")
+    return found[max(found)] if found else None
+
+
 def read_version(spark: SparkSession, path: str, schema: StructType, version: int) -> DataFrame:
     found = _committed(spark, path, "version")
     return spark.read.schema(schema).parquet(found[version])

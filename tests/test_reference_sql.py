@@ -42,7 +42,7 @@ QUERIES = {
     "word_hit_counts": (jobs.word_hit_counts, ref.WORD_HIT_COUNTS),
     "topic_envelopes": (jobs.topic_envelopes, plan_ref.TOPIC_ENVELOPES),
     "archive_offset_check": (jobs.archive_offset_check, plan_ref.ARCHIVE_OFFSET_CHECK),
-    "dedupe_archive_rows": (jobs.dedupe_archive_rows, plan_ref.DEDUPED_MESSAGE_ARCHIVE),
+    "dedupe_archive_rows": (jobs.dedupe_archive_rows, plan_ref.DEDUPED_ARCHIVES),
     "retry_duplicate_frames": (jobs.retry_duplicate_frames, plan_ref.RETRY_DUPLICATE_FRAMES),
     "late_arrivals": (jobs.late_arrivals, plan_ref.LATE_ARRIVALS),
     "noncanonical_message_frames": (jobs.noncanonical_message_frames, plan_ref.NONCANONICAL_MESSAGE_FRAMES),
@@ -58,6 +58,9 @@ QUERIES = {
     "user_activity_summary": (jobs.user_activity_summary, plan_ref.USER_ACTIVITY_SUMMARY),
     "rule_events_per_day": (jobs.rule_events_per_day, plan_ref.RULE_EVENTS_PER_DAY),
     "frame_bytes_per_day": (jobs.frame_bytes_per_day, plan_ref.FRAME_BYTES_PER_DAY),
+    "delivery_latency_per_day": (jobs.delivery_latency_per_day, plan_ref.DELIVERY_LATENCY_PER_DAY),
+    "reconcile_deliveries": (jobs.reconcile_deliveries, plan_ref.RECONCILED_DELIVERIES),
+    "moderate_once_per_send": (jobs.moderate_once_per_send, plan_ref.MODERATED_ONCE_PER_SEND),
     "sender_block_ratio": (jobs.sender_block_ratio, plan_ref.SENDER_BLOCK_RATIO),
 }
 
@@ -84,7 +87,7 @@ def tables_dir(request, data_dir):
 @pytest.fixture(scope="module")
 def duck(tables_dir):
     con = duckdb.connect()
-    for t in ("message_frames", "block_frames", "word_frames"):
+    for t in ("message_frames", "block_frames", "word_frames", "delivery_log"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 
