@@ -440,8 +440,9 @@ def moderation_counts_per_day(spark: SparkSession, archive_dir: str) -> DataFram
 def user_activity_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
     """One profile row per user: messages sent, received, delivered, blocks made and received."""
     d = _decoded(spark, archive_dir)
-    out = moderation.outcome_flags(d.messages, d.blocks, d.words, asof=True)
-    return reports.user_activity_summary(out, rules.first_block_events(d.blocks))
+    pairs = rules.first_block_events(d.blocks)
+    status = blocking.with_block_status(d.messages, pairs, asof=True)
+    return reports.user_activity_summary(status.withColumn("delivered", F.col("blocked_since").isNull()), pairs)
 
 
 def word_hit_counts(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -85,15 +85,17 @@ def block_list_history(blocks: DataFrame) -> DataFrame:
     """For every block event, its source user's list right after it.
 
     The user's final list (targets and their first seqs) is joined to each
-    event by ``source_user_id``; AQE's skew handling splits a user with many
-    events across tasks.  The list at ``seq`` is the prefix of entries first
+    event by a key derived on both sides, which gives the lists an exchange of
+    their own under the join, so that AQE can split a user with many events
+    across tasks.  The list at ``seq`` is the prefix of entries first
     seen at or before ``seq``.
     """
     pairs = first_block_events(blocks)
     lists = pairs.groupBy("source_user_id").agg(
         F.array_sort(F.collect_list(F.struct("first_seq", "target_user_id"))).alias("_entries")
     )
-    joined = blocks.select("seq", "source_user_id").join(lists, "source_user_id")
+    events = blocks.select("seq", "source_user_id", F.struct("source_user_id").alias("_key"))
+    joined = events.join(lists.select(F.struct("source_user_id").alias("_key"), "_entries"), "_key")
     known = F.size(F.filter("_entries", lambda e: e["first_seq"] <= F.col("seq")))
     return joined.select(
         "seq",

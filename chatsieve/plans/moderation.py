@@ -143,13 +143,12 @@ def _status(blocked):
 def recipient_inbox(messages: DataFrame, blocks: DataFrame, words: DataFrame, recipient_id: int) -> DataFrame:
     """One recipient's delivered messages.
 
-    The recipient filter sits on the decoded messages, so Catalyst pushes it
-    below the join and the mask; the pair table is filtered to the same
-    user by the inferred join predicate.  For a very busy recipient the
+    Messages and blocks are filtered to the recipient before anything is
+    joined, so only that user's block list is built.  For a very busy recipient the
     remaining work is still spread over all tasks of the message scan.
     """
     mine = messages.where(F.col("recipient_id") == F.lit(recipient_id))
-    return moderate(mine, blocks, words, asof=True)
+    return moderate(mine, blocks.where(F.col("source_user_id") == F.lit(recipient_id)), words, asof=True)
 
 
 def mask_preview(

@@ -73,23 +73,22 @@ def word_hit_counts(kept: DataFrame, first_words: DataFrame) -> DataFrame:
 def user_activity_summary(out: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per user seen as sender, recipient, blocker or blocked user.
 
-    Each role is pre-aggregated on its own key, then the four narrow
-    per-user tables are unioned and summed: one shuffle on ``user_id``
-    instead of a chain of full outer joins.
+    Every message and every pair gives one narrow row per user it names, with
+    a count for that user's role.  These are summed on each task before the
+    only shuffle on ``user_id``, and the messages are read once.
     """
-    zero = F.lit(0).cast("bigint")
-    sent = out.groupBy(F.col("sender_id").alias("user_id")).agg(F.count(F.lit(1)).alias("sent"))
-    recv = out.groupBy(F.col("recipient_id").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("received"), _flag(F.col("delivered")).alias("delivered_in")
-    )
-    made = pairs.groupBy(F.col("source_user_id").alias("user_id")).agg(F.count(F.lit(1)).alias("blocks_made"))
-    got = pairs.groupBy(F.col("target_user_id").alias("user_id")).agg(F.count(F.lit(1)).alias("blocked_by"))
     cols = ["sent", "received", "delivered_in", "blocks_made", "blocked_by"]
 
-    def widen(df: DataFrame) -> DataFrame:
-        return df.select("user_id", *[F.col(c).cast("bigint") if c in df.columns else zero.alias(c) for c in cols])
+    def role(user: str, **counts: Column) -> Column:
+        fields = [counts.get(c, F.lit(0)).cast("bigint").alias(c) for c in cols]
+        return F.struct(F.col(user).alias("user_id"), *fields)
 
-    stacked = widen(sent).unionByName(widen(recv)).unionByName(widen(made)).unionByName(widen(got))
+    one = F.lit(1)
+    of_messages = F.array(
+        role("sender_id", sent=one), role("recipient_id", received=one, delivered_in=F.col("delivered").cast("int"))
+    )
+    of_pairs = F.array(role("source_user_id", blocks_made=one), role("target_user_id", blocked_by=one))
+    stacked = out.select(F.inline(of_messages)).unionByName(pairs.select(F.inline(of_pairs)))
     return stacked.groupBy("user_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
 
 
@@ -182,18 +181,21 @@ def late_arrivals(archive: DataFrame, rows_per_range: int = 4_000_000) -> DataFr
 def retry_duplicate_frames(archive: DataFrame) -> DataFrame:
     """Values seen under two or more distinct seqs (producer retries).
 
-    Frames can be large, so whole values are not shuffled for every row.  A
+    Frames can be large, so whole values are compared only where needed.  A
     first pass groups ``(xxhash64(value), length, seq)``, a few bytes per
     row, to find the hash groups with at least two seqs; only the rows of
     those candidate groups are then grouped by their exact bytes, so hash
-    collisions cannot merge different values.  Rows stored twice (same seq)
-    count once.
+    collisions cannot merge different values.  The join key is derived on both
+    sides, so that AQE can split the copies of a common value.  Rows stored
+    twice (same seq) count once.
     """
     present = archive.where(F.col("value").isNotNull())
     fingerprint = [F.xxhash64("value").alias("_h"), F.octet_length("value").alias("_n")]
     per_seq = present.select(*fingerprint, "seq").distinct()
-    candidates = per_seq.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("_h", "_n")
-    rows = present.select("value", "seq", *fingerprint).join(candidates, ["_h", "_n"], "left_semi")
+    candidates = per_seq.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2)
+    key = F.struct("_h", "_n").alias("_key")
+    rows = present.select("value", "seq", *fingerprint).select("value", "seq", key)
+    rows = rows.join(candidates.select(key), "_key", "left_semi")
     grouped = rows.select("value", "seq").distinct().groupBy("value").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("copies")
     )

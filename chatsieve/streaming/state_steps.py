@@ -13,23 +13,34 @@ import pandas as pd
 
 INT64_MAX = int(np.iinfo(np.int64).max)
 
+# Lists go on to Spark when they hold this many users together.
+PIECE_USERS = 500_000
+
 MESSAGE_COLUMNS = ["seq", "id", "sender_id", "recipient_id", "subject", "body"]
 
 
 def block_list_step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Append new targets in seq order and emit the list after each event."""
+    """Append new targets in seq order and emit the list after each event, in pieces of a bounded size."""
     blocked: list[int] = list(state.get[0]) if state.exists else []
     seen = set(blocked)
     events = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "target_user_id"], kind="stable")
-    seqs, lists = [], []
+    seqs, lists, held = [], [], 0
+
+    def piece() -> pd.DataFrame:
+        return pd.DataFrame({"seq": seqs, "source_user_id": [int(key[0])] * len(seqs), "blocked": lists})
+
     for seq, target in zip(events["seq"].to_numpy(), events["target_user_id"].to_numpy()):
         if int(target) not in seen:
             seen.add(int(target))
             blocked.append(int(target))
         seqs.append(int(seq))
         lists.append(list(blocked))
+        held += len(blocked)
+        if held >= PIECE_USERS:
+            yield piece()
+            seqs, lists, held = [], [], 0
     state.update((blocked,))
-    yield pd.DataFrame({"seq": seqs, "source_user_id": [int(key[0])] * len(seqs), "blocked": lists})
+    yield piece()
 
 
 def block_filter_step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:

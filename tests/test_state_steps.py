@@ -1,0 +1,25 @@
+"""State updates of the streaming agents, without a stream."""
+
+from __future__ import annotations
+
+import pandas as pd
+
+from chatsieve.streaming import state_steps
+
+
+class State:
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_long_block_lists_are_emitted_in_pieces(monkeypatch):
+    monkeypatch.setattr(state_steps, "PIECE_USERS", 5)
+    events = pd.DataFrame({"seq": [3, 1, 2, 4], "target_user_id": [7, 5, 6, 5]})
+    state = State()
+    pieces = list(state_steps.block_list_step((9,), iter([events[:2], events[2:]]), state))
+    assert len(pieces) == 2
+    out = pd.concat(pieces)
+    assert list(zip(out["seq"], out["blocked"])) == [(1, [5]), (2, [5, 6]), (3, [5, 6, 7]), (4, [5, 6, 7])]
+    assert state.get == ([5, 6, 7],)
