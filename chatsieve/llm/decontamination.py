@@ -107,7 +107,7 @@ class PassageFinder:
             for item, offset, (at, size_near, edits_near, masks_near) in uses:
                 _, length, edits, masks = self.items[item]
                 start = last + 1 - size - offset
-                if start <= seen.get(item, -1):
+                if item in seen and start <= seen[item]:
                     continue  # the window of an earlier hit covers this alignment
                 around = text[max(0, start + at - edits_near) : max(0, start + at + size_near + edits_near)]
                 if best_match(masks_near, size_near, around)[0] > edits_near:

@@ -185,6 +185,14 @@ def test_edited_passages_are_found_and_others_are_not(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(8)]
 
 
+def test_passage_without_its_beginning_opens_a_text():
+    passage = "a river runs below the old stone bridge and the red fox waits on its far side"
+    finder = decontamination.PassageFinder([(1, passage)])
+    for missing in (1, 2):
+        for after in ("", " and more words follow"):
+            assert [m[:2] for m in finder.find(passage[missing:] + after)] == [(1, missing)]
+
+
 def test_language_model_counts_and_beats_single_words(spark, docs, texts, monkeypatch):
     monkeypatch.setattr(language_model, "VOCABULARY", 5)
     rows = language_model.score_texts(spark, docs, F.col("doc_id") % 5 != 0).collect()
