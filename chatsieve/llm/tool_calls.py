@@ -98,7 +98,7 @@ def link_tool_calls(spark: SparkSession, events: DataFrame, schemas: Schemas) ->
     pairs = called.join(results, F.col("id") == F.col("result_id"), "left").unionByName(
         results.join(calls.select("id"), F.col("id") == F.col("result_id"), "left_anti"), allowMissingColumns=True
     )
-    parsed = F.try_parse_json("first.arguments")
+    parsed = F.col("parsed")
     errors = F.when(F.col("id").isNotNull(), argument_errors(F.col("first.tool"), parsed, schemas)).otherwise(F.array().cast("array<string>"))
     status = (
         F.when(F.col("id").isNull(), "no call")
@@ -116,7 +116,10 @@ def link_tool_calls(spark: SparkSession, events: DataFrame, schemas: Schemas) ->
             F.col("result.content").alias("result"),
         )
     )
-    rows = pairs.select(
+    order = (one["conv_id"], F.col("level").asc_nulls_last(), F.coalesce("first.turn", "result.turn"), call_id)
+    # Range partitioning reads its input twice, so arguments are parsed after it, and once for all their checks.
+    ordered = pairs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("parsed", F.try_parse_json("first.arguments")).select(
         one["conv_id"].alias("conv_id"),
         call_id.alias("call_id"),
         F.col("first.turn").alias("turn"),
@@ -126,5 +129,3 @@ def link_tool_calls(spark: SparkSession, events: DataFrame, schemas: Schemas) ->
         errors.alias("errors"),
         line.alias("line"),
     )
-    order = ("conv_id", F.col("level").asc_nulls_last(), F.coalesce("turn", "result_turn"), "call_id")
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
