@@ -6,6 +6,8 @@ exactly.  An automaton finds all pieces in one walk over a text, and Myers'
 bit-parallel distance decides on the text around each hit.  The same reasoning
 saves most of these checks: of pieces taken in threes, some three have at most
 two edits, so the short text around a hit's three is looked at first.
+
+Short passages must occur unchanged and as whole words.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from chatsieve.llm.words import slices
 
 #: One edit is allowed for so many characters of a passage.
 CHARS_PER_EDIT = 12
-#: Shorter passages, in normalised characters, also occur by chance and are not searched.
-LEAST_CHARS = 40
+#: Shorter passages, in normalised characters, resemble other text by chance, so they are allowed no edits.
+LEAST_CHARS_TO_EDIT = 40
 #: Passages are searched in blocks of this many characters, so that an automaton fits in any task.
 BLOCK_CHARS = 2_000_000
 
@@ -31,6 +33,11 @@ BLOCK_CHARS = 2_000_000
 GROUP = 3
 
 _WORD = re.compile(r"\w+")
+#: Letters of scripts that put no blanks between words: Thai to Khmer, Tai, Balinese, Javanese, kana and Han.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\ua980-\ua9ff\uaa60-\uaadf"
+    "\u3005-\u3007\u3040-\u312f\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 MATCH_DDL = "doc_id long, item_id long, distance int, start long, length long"
 
 
@@ -39,6 +46,12 @@ def normalised(text: str | None) -> str:
     return " ".join(_WORD.findall((text or "").lower()))
 
 
+def is_word_edge(text: str, at: int) -> bool:
+    """Whether a word of the normalised ``text`` can end or start at ``at``."""
+    around = text[max(0, at - 1) : at + 1]
+    return len(around) < 2 or " " in around or bool(_UNSPACED.search(around))
+
+
 def pieces(passage: str, edits: int) -> list[tuple[int, str]]:
     """``passage`` in ``edits + 1`` parts of nearly equal length, with their offsets."""
     cuts = [len(passage) * i // (edits + 1) for i in range(edits + 2)]
@@ -85,6 +98,10 @@ class PassageFinder:
     def __init__(self, items: list[tuple[int, str]]):
         self.items, where = [], {}
         for item_id, passage in items:
+            if len(passage) < LEAST_CHARS_TO_EDIT:
+                where.setdefault(passage, []).append((len(self.items), 0, None))
+                self.items.append((item_id, len(passage), 0, None))
+                continue
             edits = len(passage) // CHARS_PER_EDIT
             cut = pieces(passage, edits)
             for i in range(0, len(cut), GROUP):
@@ -104,11 +121,16 @@ class PassageFinder:
         found: dict[int, tuple[int, int, int]] = {}
         seen: dict[int, int] = {}
         for last, (size, uses) in self.automaton.iter(text):
-            for item, offset, (at, size_near, edits_near, masks_near) in uses:
+            for item, offset, near in uses:
                 _, length, edits, masks = self.items[item]
                 start = last + 1 - size - offset
+                if near is None:  # a short passage, whole and unchanged
+                    if item not in found and is_word_edge(text, start) and is_word_edge(text, last + 1):
+                        found[item] = (0, start, length)
+                    continue
                 if item in seen and start <= seen[item]:
                     continue  # the window of an earlier hit covers this alignment
+                at, size_near, edits_near, masks_near = near
                 around = text[max(0, start + at - edits_near) : max(0, start + at + size_near + edits_near)]
                 if best_match(masks_near, size_near, around)[0] > edits_near:
                     continue
@@ -122,11 +144,11 @@ class PassageFinder:
 
 
 def passage_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The searchable passages, streamed to the driver block by block."""
+    """The passages that have words, streamed to the driver block by block."""
     block, size = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         passage = normalised(row["text"])
-        if len(passage) >= LEAST_CHARS:
+        if passage:
             block.append((row["item_id"], passage))
             size += len(passage)
         if size >= BLOCK_CHARS:
@@ -141,8 +163,10 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
 
     Returns ``doc_id, item_id, distance, start, length``, a row for each
     document and passage that meet, ``start`` in characters of the normalised
-    text.  All documents are searched for each block of passages.  Null and
-    empty texts have no match, and repeated rows match each on their own.
+    text.  All documents are searched for each block of passages.  Passages under
+    ``LEAST_CHARS_TO_EDIT`` characters are found where they occur unchanged as
+    whole words, so one of a single word is in every document with that word.
+    Null and empty texts have no match, and repeated rows match each on their own.
     """
 
     def search(block) -> DataFrame:

@@ -193,6 +193,20 @@ def test_passage_without_its_beginning_opens_a_text():
             assert [m[:2] for m in finder.find(passage[missing:] + after)] == [(1, missing)]
 
 
+def test_short_passages_are_found_as_whole_words(spark):
+    passages = [(1, "Who wrote it?"), (2, "水の沸点は何度ですか。"), (3, "red fox"), (4, "?!"), (5, None)]
+    rows = [
+        (10, "They asked: who wrote  it, and when?"),
+        (11, "So who wrote item nine? A red foxglove, a bored fox."),
+        (12, "問題水の沸点は何度ですか答え"),
+        (13, "Red fox"),
+    ]
+    found = decontamination.find_passages(
+        spark, spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(passages, "item_id long, text string")
+    ).collect()
+    assert sorted(map(tuple, found)) == [(10, 1, 0, 11, 12), (12, 2, 0, 2, 10), (13, 3, 0, 0, 7)]
+
+
 def test_language_model_counts_and_beats_single_words(spark, docs, texts, monkeypatch):
     monkeypatch.setattr(language_model, "VOCABULARY", 5)
     rows = language_model.score_texts(spark, docs, F.col("doc_id") % 5 != 0).collect()
