@@ -5,7 +5,9 @@
    of each in 16 bits: its count of leading zeros and the ten bits after them.
 3. Registers are banded.  Nodes that agree in a band are compared by the share
    of equal registers, corrected for those that are equal by chance, and joined
-   to rough clusters with a wide margin.
+   to rough clusters with a wide margin.  Small sets meet under their smallest
+   hashes instead, which misses none: of two sets that differ in d shingles, the
+   d + 1 smallest hashes of each have one in common.
 4. Within a cluster the full sets decide which documents are linked.
 
 In a bucket or cluster the search spreads from node to node and only looks at
@@ -33,20 +35,16 @@ MANTISSA = 10
 CHANCE = 1 / 3 / (1 << MANTISSA)
 #: Members of a bucket or cluster that one task compares at once.
 BLOCK = 6000
+#: Registers in a band.  For sets that may differ in ``FEW`` shingles or more, 32 such bands miss almost none.
+BAND = 4
+FEW = 8
 #: Sketches lie this many standard deviations below the wanted similarity at most.
 MARGIN = 4.5
 
 
-def band_counts(n: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Bands that a set of ``n`` shingles is filed under: for its own size and for the largest set it can resemble.
-
-    Two sets of at most s shingles that are similar enough differ in few of
-    them.  Small sets have more bands than that, so some band is free of
-    differences; for large ones, 32 bands of 4 registers miss almost none.
-    """
-    spoilt = lambda size: size * (1 / similarity - 1)
-    bands = lambda size: np.where(spoilt(size) < 3, 4, np.where(spoilt(size) < 8, 8, 32))
-    return bands(n), bands(np.floor(n / similarity + 1e-9))
+def differences(n: np.ndarray, percent: int) -> np.ndarray:
+    """In how many shingles a set of ``n`` can differ from another that is similar enough, at most."""
+    return n * (100 - percent) // percent
 
 
 def sketch(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -125,58 +123,72 @@ def _link_rows(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def sketched(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, low, high, sketch``: size, 128-bit fingerprint and sketch of each document's set."""
+    """``doc_id, n_shingles, low, high, sketch, least``: size, 128-bit fingerprint, sketch and smallest hashes of each set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 hashes, bounds = shingles(hashed_words(part["text"], lower=True), words)
-                sums = [np.concatenate(([0], np.cumsum(h, dtype=np.uint64))).astype(np.uint64) for h in (hashes, mix(hashes))]
+                sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(h, dtype=np.uint64))) for h in (hashes, mix(hashes))]
                 prints = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
                 registers = pa.array([row.tobytes() for row in sketch(hashes, bounds)], pa.binary())
+                least = pa.array([hashes[a : min(a + FEW, b)].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(np.diff(bounds)), *map(pa.array, prints), registers],
-                    ["doc_id", "n_shingles", "low", "high", "sketch"],
+                    [part["doc_id"], pa.array(np.diff(bounds)), *map(pa.array, prints), registers, least],
+                    ["doc_id", "n_shingles", "low", "high", "sketch", "least"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, low long, high long, sketch binary"
+        run, "doc_id long, n_shingles long, low long, high long, sketch binary, least binary"
     )
 
 
-def banded(nodes: DataFrame, similarity: float) -> DataFrame:
-    """``bucket, node``: a hash of each band of each node's registers, bands without a shingle left out."""
+def banded(nodes: DataFrame, percent: int) -> DataFrame:
+    """``bucket, node``: the smallest hashes of nodes that can resemble a small set, and a hash of each band of large ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            registers = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
             node, n = batch["node"].to_numpy(), batch["n_shingles"].to_numpy()
-            own, larger = band_counts(n, similarity)
-            for bands in (4, 8, 32):
-                filed = np.flatnonzero((own == bands) | (larger == bands))
-                cut = registers[filed].reshape(len(filed), bands, -1).astype(np.uint64)
-                key = np.zeros(cut.shape[:2], np.uint64) + np.arange(bands, dtype=np.uint64) + np.uint64(bands << 8)
-                for i in range(cut.shape[2]):
-                    key = mix(key * np.uint64(HASH_BASE) + cut[:, :, i])
-                full = cut.any(axis=2)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[full].view(np.int64)), pa.array(np.repeat(node[filed], full.sum(axis=1)))], ["bucket", "node"]
-                )
+            most = differences(n, percent)
+            smallest = -(-n * percent // 100)  # the size of the smallest set it can resemble
+            small = np.flatnonzero((most > 0) & (differences(smallest, percent) < FEW))
+            least = [np.frombuffer(batch["least"][i].as_py(), np.uint64)[: most[i] + 1] for i in small.tolist()]
+            large = np.flatnonzero(most >= FEW)
+            registers = np.frombuffer(b"".join(batch["sketch"].take(pa.array(large)).to_pylist()), np.uint16)
+            cut = registers.reshape(len(large), REGISTERS // BAND, BAND).astype(np.uint64)
+            key = np.zeros(cut.shape[:2], np.uint64) + np.arange(REGISTERS // BAND, dtype=np.uint64)
+            for i in range(BAND):
+                key = mix(key * np.uint64(HASH_BASE) + cut[:, :, i])
+            full = cut.any(axis=2)
+            buckets = np.concatenate([key[full], *least])
+            filed = np.concatenate([np.repeat(node[large], full.sum(axis=1)), np.repeat(node[small], np.fromiter(map(len, least), np.int64))])
+            yield pa.RecordBatch.from_arrays([pa.array(buckets.view(np.int64)), pa.array(filed)], ["bucket", "node"])
 
     return nodes.mapInArrow(run, "bucket long, node long")
 
 
-def likely_links(similarity: float):
-    """Links between the nodes of a bucket whose sketches do not rule them out."""
+def likely_links(percent: int):
+    """Links between the nodes of a bucket whose sketches do not rule them out.
+
+    A shingle that only one of two sets has changes one register at most, so
+    for small sets the count of unequal registers decides without a margin.
+    """
+    similarity = percent / 100
 
     def link(group: pa.Table) -> Iterator[tuple[int, int]]:
         registers = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
         nodes, n = group["node"].to_pylist(), group["n_shingles"].to_numpy()
+        most = differences(n, percent)
         deviation = np.sqrt(similarity * (1 - similarity) / np.minimum(n, REGISTERS))
 
         def linked(i: int, rest: np.ndarray) -> np.ndarray:
             least = similarity - MARGIN * np.maximum(deviation[i], deviation[rest])
-            return estimated_similarity(registers[i], registers[rest]) >= least
+            likely = estimated_similarity(registers[i], registers[rest]) >= least
+            few = np.minimum(most[i], most[rest])
+            if few.min() < FEW:
+                unequal = np.count_nonzero(registers[rest] != registers[i], axis=1)
+                likely = np.where(few < FEW, unequal <= few, likely)
+            return likely
 
         return ((nodes[i], nodes[j]) for i, j in spread(len(nodes), linked))
 
@@ -222,7 +234,7 @@ def near_duplicates(
     are linked with nothing.  Rows that share a ``doc_id`` are one document, and
     rows without one are not linked, and kept.
     """
-    folder, similarity, link_ddl = run_dir(spark, "near-duplicates"), percent / 100, "a long, b long"
+    folder, link_ddl = run_dir(spark, "near-duplicates"), "a long, b long"
     sketched(docs, words).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     wordy = sketches.filter("n_shingles > 0 and doc_id is not null")
@@ -230,14 +242,14 @@ def near_duplicates(
     sets = spark.read.parquet(f"{folder}/sets")
     sizes = sets.groupBy("node").agg(F.max("n_shingles").alias("n"))
     nodes = wordy.join(sizes, (F.col("doc_id") == F.col("node")) & (F.col("n_shingles") == F.col("n"))).select(
-        "node", "n_shingles", "sketch"
+        "node", "n_shingles", "sketch", "least"
     )
     nodes.write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
 
-    buckets = dealt_in_blocks(banded(nodes, similarity), "bucket", block)
-    meeting = buckets.join(nodes, "node").repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two")
-    likely = meeting.mapInArrow(in_groups(["bucket", "one", "two"], likely_links(similarity)), link_ddl)
+    buckets = dealt_in_blocks(banded(nodes, percent), "bucket", block)
+    meeting = buckets.join(nodes.drop("least"), "node").repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two")
+    likely = meeting.mapInArrow(in_groups(["bucket", "one", "two"], likely_links(percent)), link_ddl)
     clusters = connected_components(spark, likely, f"{folder}/clusters")
 
     members = dealt_in_blocks(clusters.select("component", "node"), "component", block)

@@ -126,6 +126,17 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts, block):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_no_pair_of_short_near_copies_is_missed(spark):
+    rng, rows = random.Random(10), []
+    for i in range(0, 8000, 2):
+        words = [f"{rng.getrandbits(40):x}" for _ in range(14)]
+        one, other = (words[:9], words[:8]) if i % 4 else (words[:13], words[1:])  # 4 of 5 or 8 of 10 shingles shared
+        rows += [(i, " ".join(one)), (i + 1, " ".join(other))]
+    rows += [(i, " ".join(f"{rng.getrandbits(40):x}" for _ in range(i % 40 + 14))) for i in range(8000, 9000, 2)]
+    found = near_duplicates.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert [r["doc_id"] for r in found if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_sketch_estimates_similarity():
     rng = np.random.default_rng(4)
     shared, own = rng.integers(0, 1 << 63, 4000, np.uint64) * np.uint64(2), rng.integers(0, 1 << 63, (2, 500), np.uint64) * np.uint64(2)
