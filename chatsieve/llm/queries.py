@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsieve.llm.centroids import cluster_vectors
 from chatsieve.llm.decontamination import find_passages
 from chatsieve.llm.language_model import score_texts
 from chatsieve.llm.near_duplicates import near_duplicates
@@ -18,6 +19,7 @@ from chatsieve.llm.quality_rules import filter_by_rules
 from chatsieve.llm.repeated_text import find_repeated_text
 from chatsieve.llm.token_files import read_token_files, write_token_files
 from chatsieve.llm.tokenizing import tokenizer_file
+from chatsieve.llm.toxicity import score_toxicity
 from chatsieve.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -79,3 +81,15 @@ def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = run_dir(spark, "token-files")
     write_token_files(documents(spark, sf_dir), folder, tokenizer_file(TOKENIZER))
     return read_token_files(spark, folder)
+
+
+def toxicity_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity score; the labels of fold 1 of 3 are held out."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scored = score_toxicity(spark, documents(spark, sf_dir), labels, id_remainder(3) != 1)
+    return scored.select("doc_id", (id_remainder(3) == 1).alias("held_out"), "score", "predicted", "n_words", "n_terms")
+
+
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable embedding's cluster of 40, in whole numbers."""
+    return cluster_vectors(spark, spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
