@@ -156,13 +156,16 @@ def telling_terms(counts: dict[str, tuple[int, int]], share: float, least: float
     return kept
 
 
-def learn_lexicon(spark: SparkSession, texts: DataFrame, most_terms: int = 20_000, least_phrase: int = 3) -> Lexicon:
+def learn_lexicon(
+    spark: SparkSession, texts: DataFrame, least_weight: float = 1.5, most_terms: int = 20_000, least_phrase: int = 3
+) -> Lexicon:
     """A lexicon from ``texts`` (``text, toxic``, 0 or 1).
 
     Terms are words and stems that more toxic texts hold than chance gives for the
-    best of all that are tried; ``most_terms`` bounds how many are looked at
-    closely.  A phrase of a term and the word before or after it is an exception if at least
-    ``least_phrase`` clean texts hold it, and toxic ones no more often.
+    best of all that are tried, and ``exp(least_weight)`` times as many as clean
+    ones, each as a share of its kind; ``most_terms`` bounds how many are looked at
+    closely.  A phrase of a term and the word before or after it is an exception if
+    at least ``least_phrase`` clean texts hold it, and toxic ones no more often.
     """
     totals = texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()
     n = Counter({int(r["toxic"]): r["n"] for r in totals})
@@ -188,8 +191,12 @@ def learn_lexicon(spark: SparkSession, texts: DataFrame, most_terms: int = 20_00
     )
     counted = spark.read.parquet(f"{path}/words")
     least = 2 * float(np.log(max(counted.count(), 2)))  # by chance, about one of all gets there
-    likely = counted.withColumn("surprise", _surprise(F.col("toxic"), F.col("clean"), share)).filter(F.col("surprise") > least)
-    best = likely.orderBy(F.desc("surprise"), F.expr("term LIKE '%*'"), F.desc(F.length("term")), "term").limit(most_terms)
+    weight = _ratio(F.col("toxic"), F.col("clean"), n[1], n[0])
+    likely = counted.withColumn("surprise", _surprise(F.col("toxic"), F.col("clean"), share)).filter(
+        (F.col("surprise") > least) & (weight >= least_weight)
+    )
+    # Of terms that tell about as much, words come before stems and longer stems before shorter ones.
+    best = likely.orderBy(F.round(F.log("surprise"), 1).desc(), F.expr("term LIKE '%*'"), F.desc(F.length("term")), "term").limit(most_terms)
     counts = {r["term"]: (r["toxic"], r["clean"]) for r in best.select("term", "toxic", "clean").collect()}
     matcher = Matcher(Lexicon(dict.fromkeys(telling_terms(counts, share, least), 0.0)))
 
@@ -216,7 +223,6 @@ def learn_lexicon(spark: SparkSession, texts: DataFrame, most_terms: int = 20_00
     places = around.groupBy("term").agg(F.count(F.when(F.col("toxic") > 0, 1)).alias("places"))
     seen = F.least("toxic", "places") / F.col("toxic")  # texts that copy each other count as one
     terms = counted.join(F.broadcast(places), "term").filter(_surprise(seen * F.col("toxic"), seen * F.col("clean"), share) > least)
-    weight = _ratio(F.col("toxic"), F.col("clean"), n[1], n[0])
     weights = {r["term"]: r["weight"] for r in terms.select("term", weight.alias("weight")).collect()}
 
     phrase = lambda *parts: around.filter(F.length(parts[0]) * F.length(parts[1]) > 0).select(
