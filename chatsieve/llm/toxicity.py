@@ -157,7 +157,7 @@ def telling_terms(counts: dict[str, tuple[int, int]], share: float, least: float
 
 
 def learn_lexicon(
-    spark: SparkSession, texts: DataFrame, least_weight: float = 1.5, most_terms: int = 20_000, least_phrase: int = 3
+    spark: SparkSession, texts: DataFrame, least_weight: float = 0.8, most_terms: int = 20_000, least_phrase: int = 3
 ) -> Lexicon:
     """A lexicon from ``texts`` (``text, toxic``, 0 or 1).
 
