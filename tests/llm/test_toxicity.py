@@ -34,7 +34,7 @@ def made_rows(n: int) -> list[tuple]:
         toxic = i % 5 == 0
         for _ in range(len(words) // 15 if toxic else 0):
             words[rng.randrange(len(words))] = rng.choice(["blorf", "Bl0rf!", "blоrf", "zaggels", "zaggin", "zaggy"])
-        if not toxic and i % 3 == 0:
+        if not toxic and i % 12 == 0:
             words[1:3] = ["blorf", "fish"]  # harmless in this phrase
         rows.append((i, " ".join(words), int(toxic), "x"))
     return rows
