@@ -16,7 +16,7 @@ from chatsieve.llm.near_duplicates import near_duplicates
 from chatsieve.llm.packing import pack_documents
 from chatsieve.llm.quality_classifier import score_quality
 from chatsieve.llm.quality_rules import filter_by_rules
-from chatsieve.llm.repeated_text import find_repeated_text
+from chatsieve.llm.repeated_text import find_repeated_text, remaining_text
 from chatsieve.llm.token_files import read_token_files, write_token_files
 from chatsieve.llm.tokenizing import tokenizer_file
 from chatsieve.llm.toxicity import score_toxicity
@@ -65,9 +65,9 @@ def grouped_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_text_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of every document also occurs elsewhere in 400 bytes or more, and a digest of the rest."""
+    """How much of every document also occurs elsewhere in 400 bytes or more, with a digest of the rest and the rest itself."""
     return find_repeated_text(spark, documents(spark, sf_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), remaining_text().alias("text")
     )
 
 

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.llm.components import dealt_in_blocks
@@ -234,14 +234,20 @@ def _spans(length: int):
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, length: int = 400) -> DataFrame:
-    """``docs`` with ``text`` replaced by what ``find_repeated_text`` keeps of it, and ``n_chars`` counted anew.
+    """``docs`` with ``text`` replaced by ``remaining_text``, and ``n_chars``, if there is one, counted anew.
 
-    Bytes of a character that was cut through go with the rest of it.
+    All other columns come back as they are, whatever their names.
     """
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others")
+    cut = find_repeated_text(spark, docs.select("doc_id", "text", others), length).withColumn("text", remaining_text())
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*(new.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns))
+
+
+def remaining_text() -> Column:
+    """The text that is left of a row of ``find_repeated_text``; bytes of a character that was cut through go with the rest of it."""
     kept = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    text = F.when(F.col("n_removed") > 0, kept).otherwise(F.col("text"))
-    cut = find_repeated_text(spark, docs, length).withColumn("text", text)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return F.when(F.col("n_removed") > 0, kept).otherwise(F.col("text"))
 
 
 def find_repeated_text(spark: SparkSession, docs: DataFrame, length: int = 400, block: int = BLOCK) -> DataFrame:
