@@ -1,8 +1,10 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes the documents that the stage before kept.  The first four
-return documents with the same columns, the last the place of every piece in the
-training sequences.
+return documents with the same columns, whatever columns there are besides
+``doc_id`` and ``text``, and the last the place of every piece in the training
+sequences.  Null and empty texts are documents like others: they are scored by
+their counts, have no copies and no passages, and become a sequence end alone.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from chatsieve.session import run_dir
 
 #: Shortest repeated text that is cut out, in bytes: some 30 to 50 words.
 REPEATED_BYTES = 200
+#: Shortest benchmark passage for which a document is dropped, in characters: some five words.  Shorter ones occur by chance.
+EVIDENCE_CHARS = 25
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +44,9 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    found = find_passages(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark passage of at least ``EVIDENCE_CHARS`` normalised characters."""
+    found = find_passages(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(found.filter(F.col("length") >= EVIDENCE_CHARS).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
