@@ -5,11 +5,12 @@ in dictionary order replaces its left-to-right, non-overlapping literal
 occurrences in the previous word's output by one ``*`` per code point.  The
 order matters: on ``abc``, ``[bc, ab]`` gives ``a**``.
 
-Few words can change a given body.  Masking only ever adds ``*``, so a word
-without ``*`` must occur in the body as sent, and one walk of an automaton
-over the body finds all that do.  The fold then takes these and the words that
-hold a ``*``, in dictionary order.  The cost of a message thus follows its length
-and its hits, not the size of the dictionary.
+Few words can change a given body.  Masking only ever adds ``*``, so the parts
+of a word between its ``*`` must occur in the body as sent.  Each word is filed
+under its longest such part, most words under themselves, and one walk of an
+automaton over the body finds all parts that occur.  The fold then takes their
+words in dictionary order.  The cost of a message thus follows its length and
+its hits, not the size of the dictionary.
 
 The dictionary is not part of the rows.  It is cut by position in its order
 into chunks of bounded size, each sent to the executors once, and the chunks
@@ -69,17 +70,20 @@ class Folder:
     def __init__(self, entries: list[Entry]):
         self.entries = entries
         self.masks = ["*" * len(word) for word, _, _ in entries]
-        self.starred = [i for i, (word, _, _) in enumerate(entries) if "*" in word and word != self.masks[i]]
-        self.automaton = ahocorasick.Automaton()
+        filed: dict[str, list[int]] = {}
         for i, (word, _, _) in enumerate(entries):
-            if word and "*" not in word:
-                self.automaton.add_word(word, i)
+            part = max(word.split("*"), key=len)
+            if part:  # a word of nothing but * masks itself
+                filed.setdefault(part, []).append(i)
+        self.automaton = ahocorasick.Automaton()
+        for part, words in filed.items():
+            self.automaton.add_word(part, words)
         self.automaton.make_automaton()
 
     def steps(self, text: str, seq: int, applies: Applies | None) -> Iterator[int]:
         """Numbers of the words that count for the message and may change ``text``, in order."""
-        found = {i for _, i in self.automaton.iter(text)} if len(self.automaton) else set()
-        for i in sorted(found.union(self.starred)):
+        found = {i for _, words in self.automaton.iter(text) for i in words} if len(self.automaton) else ()
+        for i in sorted(found):
             if applies is None or applies(*self.entries[i][1:], seq):
                 yield i
 
@@ -94,6 +98,11 @@ class Folder:
         return text, hits
 
 
+    def changes(self, text: str, seq: int, applies: Applies | None) -> bool:
+        """Whether folding would change the text; the first word that occurs decides."""
+        return any(self.entries[i][0] in text for i in self.steps(text, seq, applies))
+
+
 #: Automata of this process, by the number of the broadcast chunk they are for.
 _folders: dict[int, Folder] = {}
 
@@ -128,6 +137,18 @@ def _folded(chunk: Broadcast[list[Entry]], asof: bool | Applies) -> Callable[...
     return fold
 
 
+def _changing(chunk: Broadcast[list[Entry]], asof: bool | Applies) -> Callable[..., Column]:
+    """A function of body and seq that says whether the chunk's words change the body; a null body never changes."""
+    applies, number = _rule(asof), chunk._jbroadcast.id()
+
+    @F.pandas_udf("boolean")
+    def changing(bodies: pd.Series, seqs: pd.Series) -> pd.Series:
+        folder = _folder(chunk, number)
+        return pd.Series([b is not None and folder.changes(b, s, applies) for b, s in zip(bodies, seqs)], dtype=bool)
+
+    return changing
+
+
 def _fold_all(messages: DataFrame, dictionary: Dictionary, asof: bool | Applies, body: Column) -> DataFrame:
     """``messages`` with ``_text``, the masked body, and ``_hits``, the words that changed it."""
     out = messages.withColumn("_text", body).withColumn("_hits", F.array().cast("array<string>"))
@@ -192,6 +213,7 @@ def flag_masked(
 ) -> DataFrame:
     """Add ``out_col``: whether masking would change the body at all."""
     body = F.col("body") if only_when is None else F.when(only_when, F.col("body"))
-    out = _fold_all(messages, dictionary, asof, body)
-    changed = F.coalesce(F.size("_hits") > 0, F.lit(False))
-    return out.withColumn(out_col, changed).drop("_text", "_hits")
+    changed = F.lit(False)
+    for chunk in dictionary.chunks:  # the first word to change a body finds it as sent, whatever its chunk
+        changed = changed | _changing(chunk, asof)(body, F.col("seq"))
+    return messages.withColumn(out_col, changed)

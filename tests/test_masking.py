@@ -11,15 +11,16 @@ from chatsieve.operators import masking, rules
 CASES = [
     ("abc", ["ab", "bc"], "**c"),
     ("abc", ["bc", "ab"], "a**"),
-    ("сейчас", ["час", "сейчас"], "сей***"),
+    ("морозы", ["розы", "морозы"], "мо****"),
     ("aaa", ["aa"], "**a"),
-    ("На на", ["На"], "** на"),
-    ("часах сейчас", ["час"], "***ах сей***"),
+    ("Да да", ["Да"], "** да"),
+    ("розыск морозы", ["розы"], "****ск мо****"),
     ("a.b axb", ["a.b"], "*** axb"),
     ("a b c", ["a b"], "*** c"),
     ("x😀y", ["😀"], "x*y"),
     ("ab", ["a", "*b"], "**"),
     ("ab", ["*b", "a", "*b"], "*b"),
+    ("xab cab", ["b c", "xa*", "a***a"], "*****ab"),
     ("abc", [""], "abc"),
     ("abc", [], "abc"),
 ]
@@ -56,6 +57,13 @@ def test_chunked_dictionary_gives_the_same_result(spark, monkeypatch):
     assert masking.mask_bodies(messages, dictionary, asof=False).first()["body"] == want
 
 
+def test_only_words_whose_longest_part_occurs_are_tried():
+    words = ["a*cd", "***", "cd", "*x", "b"]
+    folder = masking.Folder([(w, i, None) for i, w in enumerate(words)])
+    assert [words[i] for i in folder.steps("ab cd", 9, None)] == ["a*cd", "cd", "b"]
+    assert folder.changes("ab", 9, None) and not folder.changes("***", 9, None)
+
+
 def _python_fold(body: str, events: list[str]) -> str:
     seen: list[str] = []
     for w in events:
