@@ -14,11 +14,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatsieve import schemas
 from chatsieve.functions import frames
 from chatsieve.operators import blocking, decode, encode, masking, rules
-from chatsieve.plans import deliveries, erasure, moderation, redrive, reports
+from chatsieve.plans import deliveries, erasure, moderation, redrive, reports, verification
 from chatsieve.session import run_dir
 from chatsieve.sources import archives, tables, topic_folder
 
@@ -347,6 +348,13 @@ def moderate_final_rules(spark: SparkSession, archive_dir: str, table_dir: str |
     return tables.read_current(spark, target, schemas.MESSAGE)
 
 
+def verify_output_topic(spark: SparkSession, archive_dir: str, topic_dir: str) -> DataFrame:
+    """Frames that an output topic folder holds more or less often than the archives' replay gives them."""
+    expected = encode.publish_filtered_messages(moderated(spark, archive_dir))
+    published = tables.read_batches(spark, topic_dir, T.StructType([T.StructField("value", T.BinaryType())]))
+    return verification.output_differences(expected, published)
+
+
 def publish_filtered_messages(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Moderated frames with a null key, appended to a topic folder."""
     encoded = encode.publish_filtered_messages(moderated(spark, archive_dir))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatsieve.operators import rules
+from chatsieve.schemas import ordered_by
 from chatsieve.sources import tables
 
 PAIR_STATE = T.StructType(
@@ -65,10 +66,11 @@ def rule_differences(stored_pairs: DataFrame, stored_words: DataFrame, pairs: Da
 
 
 class RuleStore:
-    """First-seen block pairs and words kept under ``base``."""
+    """First-seen block pairs and words kept under ``base``; ``order_type`` is the type of their ``first_seq``."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, order_type: T.DataType = T.LongType()):
         self.spark = spark
+        self.order_type = order_type
         self.pairs_path = f"{base.rstrip('/')}/block_pairs"
         self.words_path = f"{base.rstrip('/')}/words"
 
@@ -80,10 +82,10 @@ class RuleStore:
         return base.unionByName(tables.read_batches(self.spark, path, schema, upto, after=snapshots[-1]))
 
     def pairs(self, upto: int | None = None) -> DataFrame:
-        return self._read(self.pairs_path, PAIR_STATE, upto)
+        return self._read(self.pairs_path, ordered_by(PAIR_STATE, self.order_type), upto)
 
     def words(self, upto: int | None = None) -> DataFrame:
-        return self._read(self.words_path, WORD_STATE, upto)
+        return self._read(self.words_path, ordered_by(WORD_STATE, self.order_type), upto)
 
     def compact(self, upto: int) -> None:
         """Fold all rules up to batch ``upto`` into one snapshot per table."""

@@ -93,6 +93,27 @@ FIRST_WORD = T.StructType(
     ]
 )
 
+#: A record as a broker's consumer sees it; it has no arrival number.
+BROKER_RECORD = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
+
+#: A record as a producer hands it to a broker.
+OUTPUT_RECORD = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
+
 FRAME = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -121,6 +142,13 @@ DELIVERY_ATTEMPT = T.StructType(
     ]
 )
 
+
+
+def ordered_by(schema: T.StructType, kind: T.DataType) -> T.StructType:
+    """``schema`` with ``kind`` as the type of its arrival order, ``seq`` or ``first_seq``."""
+    return T.StructType([T.StructField(f.name, kind) if f.name in ("seq", "first_seq") else f for f in schema.fields])
+
+
 MESSAGE_COLUMNS = [f.name for f in MESSAGE.fields]
 
 # Quarantine and reject reasons.

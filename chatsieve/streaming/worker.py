@@ -25,6 +25,7 @@ its three inputs are not coordinated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,13 +117,17 @@ def moderate_batch(
     batch_id: int,
     order: str = "seq",
     compact_every: int = 100,
+    publish: Callable[[DataFrame, int], object] | None = None,
 ) -> None:
     """Process one micro-batch of tagged envelopes (see the module notes).
 
     Every ``compact_every`` batches the rule store is compacted, so reading
-    the rules stays a few folders however long the worker runs.
+    the rules stays a few folders however long the worker runs.  ``seq`` can
+    have any type that sorts.  ``publish`` gets the output frames and the batch id;
+    by default they are appended to the topic folder of ``paths``.
     """
-    store = RuleStore(spark, paths.rules)
+    publish = publish or (lambda frames, n: topic_folder.append_frames(frames, paths.published, n))
+    store = RuleStore(spark, paths.rules, batch.schema["seq"].dataType)
     batch = batch.persist()
     try:
         by_topic = {t: batch.where(F.col("topic") == F.lit(t)) for t in schemas.ARCHIVE_TABLES}
@@ -160,7 +165,7 @@ def moderate_batch(
         try:
             delivered = masked.select(*schemas.MESSAGE_COLUMNS)
             tables.append_batch(delivered, paths.moderated, batch_id)
-            topic_folder.append_frames(encode.publish_filtered_messages(delivered), paths.published, batch_id)
+            publish(encode.publish_filtered_messages(delivered), batch_id)
 
             received = messages.groupBy("recipient_id").agg(F.count(F.lit(1)).alias("received"))
             deliveries = masked.groupBy("recipient_id").agg(
