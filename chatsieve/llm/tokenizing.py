@@ -15,8 +15,12 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept per process; the memo starts anew beyond it, which changes no result.
-MEMO_WORDS = 800_000
+MEMO_WORDS = 1_200_000
 ID_BYTES = 4
+#: Marks tokens of the vocabulary that end a run.
+WORD_END = "</w>"
+#: ASCII signs that never belong to the letters or digits before them; an apostrophe can.
+SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordMemoTokenizer:
@@ -30,6 +34,23 @@ class WordMemoTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.vocab_size = self.tokenizer.get_vocab_size()
         self.memo: dict[bytes, bytes] = {}
+        #: Whether a token ends a run of letters, digits or signs.
+        self.ends = np.zeros(self.vocab_size, bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def _encode_letters(self, words: list[bytes]) -> Iterable[tuple[bytes, bytes]]:
+        """Ids of ``words`` that are letters alone, encoded as one text, which is cheaper, and cut at their ends.
+
+        Each word has at least one end.  If there are more ends than words, some
+        letter was more than one after all, and the words are encoded one by one.
+        """
+        (encoding,) = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
+        ids = np.asarray(encoding.ids, "<u4")
+        cuts = np.flatnonzero(self.ends[ids]) + 1
+        if len(cuts) != len(words):
+            return self._encode_words(words)
+        data, cuts = ids.tobytes(), (cuts * ID_BYTES).tolist()
+        return zip(words, (data[a:b] for a, b in zip([0, *cuts], cuts)))
 
     def _encode_words(self, words: list[bytes]) -> Iterable[tuple[bytes, bytes]]:
         """Ids of ``words``, encoded in one call and cut at the words' borders."""
@@ -40,14 +61,18 @@ class WordMemoTokenizer:
         return zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:])))
 
     def _learn(self, words: set[bytes]) -> None:
-        """Add ``words`` to the memo; a full stop or comma after a letter or digit is a token of its own."""
+        """Add ``words`` to the memo; signs after a letter or digit are encoded apart from it."""
         memo = self.memo
-        ended = {w for w in words if w[-1:] in b".," and w[-2:-1].isalnum()}
-        plain = [w for w in (words - ended) | {w[:-1] for w in ended} | {b".", b","} if w not in memo]
-        for i in range(0, len(plain), 20_000):
-            memo.update(self._encode_words(plain[i : i + 20_000]))
-        for w in ended:
-            memo[w] = memo[w[:-1]] + memo[w[-1:]]
+        ended = {w: core for w in words if (core := w.rstrip(SIGNS)) != w and core[-1:].isalnum() and b"<|" not in w}
+        parts = {*ended.values(), *(w[len(core) :] for w, core in ended.items())}
+        plain = [w for w in (words - ended.keys()) | parts if w not in memo]
+        letters = [w for w in plain if w.decode().isalpha()]
+        others = list(set(plain).difference(letters))
+        for words, encode in ((letters, self._encode_letters), (others, self._encode_words)):
+            for i in range(0, len(words), 20_000):
+                memo.update(encode(words[i : i + 20_000]))
+        for w, core in ended.items():
+            memo[w] = memo[core] + memo[w[len(core) :]]
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, 4 bytes each; a null text has none."""

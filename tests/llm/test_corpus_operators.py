@@ -49,7 +49,7 @@ def texts():
 def test_memo_tokenizer_equals_the_library():
     plain, memo = Tokenizer.from_file(PATH), tokenizing.WordMemoTokenizer(PATH)
     rng = random.Random(2)
-    parts = ["a", "B", "J", "'s", "1", ".", ",", "é", "́", "̌", " ", "\n", "\x1c", "\xa0", "İ", "<|endoftext|>", "<|", "ENDOFTEXT|>", "中", "😀"]
+    parts = ["a", "B", "J", "'s", "1", ".", ",", "é", "́", "̌", " ", "\n", "\x1c", "\xa0", "İ", "<|endoftext|>", "<|", "ENDOFTEXT|>", "中", "😀", "$%.", "_", "word", "-"]
     made = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(3000)]
     want = [np.asarray(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in made]
     assert memo.encode_all(made) == want
