@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import frames
-from chatsieve.operators.rules import dictionary_entries
+from chatsieve.operators.ordering import numbered
 from chatsieve.schemas import BLOCKS_KEY, ID_OUT_OF_RANGE, MESSAGES_KEY, NULL_FIELD, WORDS_KEY
 
 
@@ -55,16 +55,14 @@ def export_block_rules(pairs: DataFrame) -> DataFrame:
 def export_word_rules(first_words: DataFrame) -> DataFrame:
     """One word frame per dictionary entry with its 1-based position.
 
-    The dictionary is small and bounded (it is broadcast for masking), so the
-    position is taken from the ordered dictionary row rather than from a
-    global window.
+    Positions come from ranges of the dictionary and their sizes, so no task
+    holds all of it.
     """
-    entries = dictionary_entries(first_words).select(F.posexplode("entries").alias("pos", "e"))
-    return entries.select(
-        (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("e.first_seq").alias("seq"),
+    return numbered(first_words, ["first_seq", "word"], "position").select(
+        F.col("position").cast("int"),
+        F.col("first_seq").alias("seq"),
         frames.key_bytes(WORDS_KEY).alias("key"),
-        frames.utf8_bytes(F.col("e.word")).alias("value"),
+        frames.utf8_bytes(F.col("word")).alias("value"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.time import utc_date
 from chatsieve.operators import masking, rules
+from chatsieve.operators.ordering import ROWS_PER_RANGE, in_ranges
 
 
 def _flag(cond) -> F.Column:
@@ -147,25 +148,21 @@ def frame_bytes_per_day(archive: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(archive: DataFrame, rows_per_range: int = 4_000_000) -> DataFrame:
+def late_arrivals(archive: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Rows whose ts is more than an hour older than an earlier arrival's.
 
     ``prior_max_ts`` is a running maximum over the global ``seq`` order.  A
     single global window would put the whole archive in one task, so the
     running maximum is computed as a distributed prefix:
 
-    1. cut the seqs into ranges of equal width, so that a row's range depends
-       on nothing but its seq;
+    1. cut the rows into ranges of about equal size by quantiles of ``seq``;
     2. take each range's maximum ts, and the maximum over all earlier
        ranges with a window over the few range summaries (broadcast back);
     3. within each range, a window ordered by ``seq`` over strictly smaller
        seqs, combined with the earlier ranges' maximum.
     """
     rows = archive.select("seq", "ts")
-    count, low, high = rows.agg(F.count(F.lit(1)), F.min("seq"), F.max("seq")).first()
-    parts = max(1, -(-count // rows_per_range))
-    width = ((high or 0) - (low or 0)) // parts + 1
-    ranged = rows.withColumn("_range", F.floor((F.col("seq") - F.lit(low or 0)) / F.lit(width)))
+    ranged = in_ranges(rows, "seq", rows_per_range)
     summary = ranged.groupBy("_range").agg(F.max("ts").alias("_range_max"))
     # One row per range, and at most one range per ``rows_per_range`` rows:
     # a window without partitioning, and a broadcast, of a bounded size.

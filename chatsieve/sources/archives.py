@@ -8,6 +8,12 @@ a table whose stored schema differs is rejected before any data is read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +29,15 @@ from chatsieve.schemas import (
 from chatsieve.sources import tables
 
 
+#: Files whose footers one task reads.
+FOOTERS_PER_TASK = 200
+#: The envelope's columns and their types in parquet files.
+ENVELOPE_COLUMNS = [
+    ("seq", "int64"), ("topic", "string"), ("kafka_partition", "int32"), ("kafka_offset", "int64"),
+    ("ts", "timestamp"), ("key", "binary"), ("value", "binary"),
+]
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared envelope schema."""
 
@@ -44,15 +59,50 @@ def read_delivery_log(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def check_schema(spark: SparkSession, path: str) -> None:
-    """Fail when the stored columns or types differ from ``ENVELOPE_FILE``.
+    """Fail when the columns or types of any file differ from ``ENVELOPE_FILE``.
 
-    Only the parquet footers are read.
+    Only the parquet footers are read: one to learn the table's schema, and those
+    of all files, if there are more, by tasks.  In a store that only Spark can
+    open, Spark merges the files' schemas instead, which shows other types and
+    further columns, but not a column that some file lacks.
     """
-    stored = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
     want = [(f.name, f.dataType) for f in ENVELOPE_FILE.fields]
-    got = [(f.name, f.dataType) for f in stored.fields]
+    got = [(f.name, f.dataType) for f in table.schema.fields]
     if got != want:
         raise SchemaMismatch(f"{path}: stored schema {got} differs from the envelope schema {want}")
+    files = table.inputFiles()
+    if len(files) > 1 and not _reachable(files[0]):
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema  # fails on types that don't agree
+        if [(f.name, f.dataType) for f in merged.fields] != want:
+            raise SchemaMismatch(f"{path}: the files' schemas together, {merged}, differ from the envelope schema {want}")
+    elif len(files) > 1:
+        found = spark.createDataFrame([(f,) for f in files], "file string").repartition(-(-len(files) // FOOTERS_PER_TASK))
+        odd = found.mapInPandas(_odd_files, "file string, columns string").first()
+        if odd:
+            raise SchemaMismatch(f"{odd['file']}: columns {odd['columns']} differ from the envelope schema {want}")
+
+
+def _reachable(file: str) -> bool:
+    """Whether tasks can open the store of ``file`` without Spark."""
+    try:
+        fs.FileSystem.from_uri(file)
+    except (ValueError, OSError):  # Arrow's own errors are of these kinds
+        return False
+    return True
+
+
+def _odd_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The files whose own schema is not that of an envelope, with their columns."""
+    for batch in batches:
+        rows = []
+        for file in batch["file"]:
+            store, name = fs.FileSystem.from_uri(file)
+            own = pq.read_schema(name, filesystem=store)
+            columns = [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type).removeprefix("large_")) for f in own]
+            if columns != ENVELOPE_COLUMNS:
+                rows.append((file, str(columns)))
+        yield pd.DataFrame(rows, columns=["file", "columns"])
 
 
 def read_envelope_files(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:

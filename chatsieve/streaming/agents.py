@@ -5,10 +5,10 @@
   list after every block event.  The current lists are the latest emitted
   list of each user.
 * :class:`BlockFilterStream` removes live messages whose recipient already
-  blocked the sender.  Messages and blocks are unioned and grouped by the
-  ordered pair ``(recipient, sender)`` = ``(source, target)``; the state of a
-  pair is the seq of its first block.  Keying by pair rather than by user
-  spreads a very busy recipient over many keys and tasks.
+  blocked the sender.  Each micro-batch adds the first block of each of its
+  pairs to a durable table and joins its messages with that table by pair, so
+  messages are never gathered by user or pair, and Spark can split a pair with
+  very many of them.
 * :class:`WordDictionaryAgent` keeps the dictionary in a durable first-seen
   word table merged per micro-batch, and emits the dictionary after every
   word event by slicing it per event in parallel; the dictionary is one
@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chatsieve import schemas
-from chatsieve.operators import decode, rules
+from chatsieve.operators import blocking, decode, rules
 from chatsieve.plans.rule_store import RuleStore
 from chatsieve.sources import tables
 from chatsieve.streaming import state_steps
@@ -102,47 +102,28 @@ class BlockFilterStream:
         self.topic_dirs = topic_dirs
         self.base = base.rstrip("/")
 
-    def stream(self) -> DataFrame:
-        messages = decode.decode_message_frames(
-            read_topic_stream(self.spark, self.topic_dirs[schemas.MESSAGES_TOPIC], schemas.MESSAGES_TOPIC)
-        )
-        blocks = decode.decode_block_frames(
-            read_topic_stream(self.spark, self.topic_dirs[schemas.BLOCKS_TOPIC], schemas.BLOCKS_TOPIC)
-        )
-        tagged_messages = messages.select(
-            F.col("recipient_id").alias("_pair_a"), F.col("sender_id").alias("_pair_b"), F.lit(False).alias("_is_block"), "*"
-        )
-        # Block rows carry zeros and empty text in the message columns.
-        tagged_blocks = blocks.select(
-            F.col("source_user_id").alias("_pair_a"),
-            F.col("target_user_id").alias("_pair_b"),
-            F.lit(True).alias("_is_block"),
-            "seq",
-            F.lit(0).cast("bigint").alias("id"),
-            F.lit(0).cast("bigint").alias("sender_id"),
-            F.lit(0).cast("bigint").alias("recipient_id"),
-            F.lit("").alias("subject"),
-            F.lit("").alias("body"),
-        )
-        union = tagged_messages.unionByName(tagged_blocks)
-        return union.groupBy("_pair_a", "_pair_b").applyInPandasWithState(
-            state_steps.block_filter_step,
-            outputStructType=schemas.MESSAGE,
-            stateStructType="blocked_since bigint",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            blocks = decode.decode_block_frames(batch.where(F.col("topic") == schemas.BLOCKS_TOPIC))
+            tables.append_batch(rules.first_block_events(blocks), f"{self.base}/pairs", batch_id)
+            stored = tables.read_batches(self.spark, f"{self.base}/pairs", schemas.BLOCK_PAIR, upto=batch_id)
+            pairs = stored.groupBy("source_user_id", "target_user_id").agg(F.min("first_seq").alias("first_seq"))
+            messages = decode.decode_message_frames(batch.where(F.col("topic") == schemas.MESSAGES_TOPIC))
+            tables.append_batch(blocking.drop_blocked(messages, pairs, asof=True), f"{self.base}/delivered", batch_id)
+        finally:
+            batch.unpersist()
 
     def start(self, available_now: bool = False) -> StreamingQuery:
-        writer = self.stream().writeStream.format("parquet").option(
-            "checkpointLocation", f"{self.base}/checkpoint"
-        ).option("path", f"{self.base}/delivered")
+        topics = [read_topic_stream(self.spark, self.topic_dirs[t], t) for t in (schemas.MESSAGES_TOPIC, schemas.BLOCKS_TOPIC)]
+        writer = topics[0].unionByName(topics[1]).writeStream.option("checkpointLocation", f"{self.base}/checkpoint")
+        writer = writer.foreachBatch(self._process)
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
     def delivered(self) -> DataFrame:
-        return self.spark.read.schema(schemas.MESSAGE).parquet(f"{self.base}/delivered")
+        return tables.read_batches(self.spark, f"{self.base}/delivered", schemas.MESSAGE)
 
 
 WORD_LIST_EVENT = T.StructType(

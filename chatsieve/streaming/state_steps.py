@@ -1,6 +1,6 @@
 """Per-group state updates run inside ``applyInPandasWithState``.
 
-Kept free of imports from this package (only numpy and pandas), and pickled
+Kept free of imports from this package (only pandas), and pickled
 by value, so executors need nothing installed beyond pandas to run them.
 """
 
@@ -8,15 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 
-INT64_MAX = int(np.iinfo(np.int64).max)
-
 # Lists go on to Spark when they hold this many users together.
 PIECE_USERS = 500_000
 
-MESSAGE_COLUMNS = ["seq", "id", "sender_id", "recipient_id", "subject", "body"]
 
 
 def block_list_step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -41,21 +37,3 @@ def block_list_step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterat
             seqs, lists, held = [], [], 0
     state.update((blocked,))
     yield piece()
-
-
-def block_filter_step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the pair's messages that no earlier block stops.
-
-    The state of a pair is the seq of its first block.  Seqs are compared as
-    int64 throughout (float conversion would lose precision).
-    """
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    seq = rows["seq"].to_numpy(dtype=np.int64)
-    is_block = rows["_is_block"].to_numpy(dtype=bool)
-    since = int(state.get[0]) if state.exists else INT64_MAX
-    earliest = np.minimum.accumulate(np.where(is_block, seq, np.int64(INT64_MAX)))
-    stopped = np.minimum(earliest, np.int64(since)) < seq
-    keep = ~is_block & ~stopped
-    if is_block.any():
-        state.update((int(min(since, int(seq[is_block].min()))),))
-    yield rows.loc[keep, MESSAGE_COLUMNS]
