@@ -23,6 +23,8 @@ TYPES = {
     "object": "OBJECT<.*>",
     "array": "ARRAY<.*>",
 }
+#: In JSON text: a string, which stays, or a number whose fraction ends in zeros.
+_STRING_OR_ZEROS = r'("(?:[^"\\]++|\\.)*+")|(-?\d+)\.0+(?=[,}\]])|(-?\d+\.\d*[1-9])0+(?=[,}\]])'
 Schemas = dict[str, dict[str, tuple[str, bool]]]
 
 
@@ -39,8 +41,12 @@ def argument_errors(tool: Column, arguments: Column, schemas: Schemas) -> Column
         for parameter, (kind, required) in parameters.items():
             found = F.schema_of_variant(F.try_variant_get(arguments, f"$.{parameter}", "variant"))
             absent = found.isNull() | (found == "VOID")
+            fits = found.rlike(f"^({TYPES[kind]})$")
+            if kind == "integer":  # 1.0 is one, and so is a number beyond 64 bits
+                number = F.try_variant_get(arguments, f"$.{parameter}", "double")
+                fits = found.rlike(f"^({TYPES['number']})$") & (number % 1 == 0)
             errors.append(F.when(absent, F.lit(f"{parameter} is missing") if required else None).when(
-                ~found.rlike(f"^({TYPES[kind]})$"), F.lit(f"{parameter} is no {kind}")
+                ~fits, F.lit(f"{parameter} is no {kind}")
             ))
         checks = checks.when(tool == name, F.array_compact(F.array(*errors)))
     return checks
@@ -81,7 +87,9 @@ def link_tool_calls(spark: SparkSession, events: DataFrame, schemas: Schemas) ->
     ``status`` is ``linked``, ``no result``, ``no call`` or, for calls that wait
     for each other, ``circle``.  A call or result that occurs again under its
     identifier counts once, with its earliest turn.  Events without an
-    identifier stay alone.  ``line`` is JSON with sorted keys and no blanks.
+    identifier stay alone.  ``line`` is JSON with sorted keys, no blanks and no
+    zeros at the end of fractions, so that 1e2, 100.0 and 100 are written alike.
+    Arguments that are no JSON, or repeat a key, stay in it as ``arguments_text``.
     """
     folder = run_dir(spark, "tool-calls")
     key = F.struct("conv_id", F.coalesce("call_id", F.concat(F.lit("\u0000"), F.col("turn").cast("string"))).alias("call_id"))
@@ -111,6 +119,7 @@ def link_tool_calls(spark: SparkSession, events: DataFrame, schemas: Schemas) ->
     line = F.to_json(
         F.struct(
             parsed.alias("arguments"),
+            F.when(parsed.isNull(), F.col("first.arguments")).alias("arguments_text"),
             call_id.alias("call_id"),
             F.col("first.tool").alias("name"),
             F.col("result.content").alias("result"),
@@ -127,5 +136,5 @@ def link_tool_calls(spark: SparkSession, events: DataFrame, schemas: Schemas) ->
         "level",
         status.alias("status"),
         errors.alias("errors"),
-        line.alias("line"),
+        F.regexp_replace(line, _STRING_OR_ZEROS, "$1$2$3").alias("line"),
     )

@@ -309,4 +309,24 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         "a": (0, "no result"), "b": (1, "no result"), "c": (2, "linked"), "p": (None, "circle"), "q": (None, "circle"), "z": (None, "no call")
     }
     assert rows["c"]["line"] == '{"arguments":{"x":1,"y":2},"call_id":"c","name":"add","result":"3"}'
+    assert rows["a"]["line"] == '{"arguments_text":"{","call_id":"a","name":"add"}'
     assert [rows[k]["errors"] for k in "cbaq"] == [[], ["x is no integer"], ["arguments are no object"], ["unknown tool"]]
+
+
+def test_equal_arguments_give_equal_lines(spark):
+    groups = [
+        ['{"x":100}', '{"x": 1e2}', '{"x":100.0}', '{"x":100.000}'],
+        ['{"y":1.5,"x":-2}', '{"x":-2.0,"y":1.50}'],
+        ['{"x":1,"z":"1.0, \\"2.0} "}', '{"z":"1.0, \\"2.0} ","x":1.0}'],
+        ['{"x":123456789012345678901234567890}'],
+    ]
+    made = [(i, j, "call", "c", "add", text, None, None) for i, group in enumerate(groups) for j, text in enumerate(group)]
+    rows = [(100 * i + j, *rest) for i, j, *rest in ((i, j, 0, *r) for i, j, *r in made)]
+    events = spark.createDataFrame(
+        rows, "conv_id long, turn long, kind string, call_id string, tool string, arguments string, needs string, content string"
+    )
+    linked = tool_calls.link_tool_calls(spark, events, {"add": {"x": ("integer", True)}}).collect()
+    assert all(r["errors"] == [] for r in linked)
+    lines = [{r["line"] for r in linked if r["conv_id"] // 100 == i} for i in range(len(groups))]
+    assert [len(found) for found in lines] == [1] * len(groups)
+    assert '"z":"1.0, \\"2.0} "' in lines[2].pop() and '"x":100}' in lines[0].pop()
