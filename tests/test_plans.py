@@ -29,8 +29,9 @@ def test_only_masking_leaves_the_jvm(spark, archive_dir, query):
     for node in ("BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
     masks = query in (jobs.moderated, jobs.moderation_counts_per_recipient, jobs.word_hit_counts, jobs.remoderation_diff)
-    assert ("ArrowEvalPython [fold(" in plan) == masks
-    assert plan.count("ArrowEvalPython") == plan.count("ArrowEvalPython [fold(")
+    steps = sum(plan.count(f"ArrowEvalPython [{step}(") for step in ("fold", "changing"))  # masking, and whether it would change a body
+    assert (steps > 0) == masks
+    assert plan.count("ArrowEvalPython") == steps
 
 
 def test_scan_reads_only_needed_columns(spark, archive_dir):
