@@ -67,7 +67,7 @@ def erase_users(
     """Remove every message and block that names one of ``users``; returns what is left.
 
     ``out_dir`` works as for :func:`dedupe_archive_rows`; ``derived`` names
-    versioned tables made from the archives that are cleared too.
+    tables made from the archives that are cleared too, versioned or in batches.
     """
     out = out_dir or run_dir(spark, "erased")
     erasure.erase_users(spark, archive_dir, users, out, derived)

@@ -8,6 +8,8 @@ from one summary row per range.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,9 +24,8 @@ def in_ranges(rows: DataFrame, column: str, rows_per_range: int = ROWS_PER_RANGE
     inner = []
     if parts > 1:
         inner = sorted(set(rows.select(value.alias("v")).approxQuantile("v", [i / parts for i in range(1, parts)], 0.1 / parts)))
-    if not inner:
-        return rows.withColumn("_range", F.lit(0))
-    cut = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="_value", outputCol="_range")
+    # A single range is cut too, at the largest number: a constant would turn joins by range into cross joins.
+    cut = Bucketizer(splits=[float("-inf"), *(inner or [sys.float_info.max]), float("inf")], inputCol="_value", outputCol="_range")
     return cut.transform(rows.withColumn("_value", value)).drop("_value")
 
 

@@ -20,8 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chatsieve.operators.ordering import in_ranges
 from chatsieve.schemas import FIRST_WORD
 
+#: Word events that share one copy of the dictionary in a history.
+EVENTS_PER_RANGE = 10_000
+
 
 def first_block_events(blocks: DataFrame) -> DataFrame:
     """One row per ordered ``(source_user_id, target_user_id)`` pair."""
@@ -81,16 +85,21 @@ def word_list_as_of(words: DataFrame, cutoff: int) -> DataFrame:
     return word_list(first_word_events(words.where(F.col("seq") <= F.lit(cutoff))))
 
 
-def block_list_history(blocks: DataFrame) -> DataFrame:
+def block_list_history(blocks: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """For every block event, its source user's list right after it.
 
+    ``pairs`` defaults to the first-seen table of ``blocks``; of a larger one
+    only the lists of users in ``blocks`` are put together.
     The user's final list (targets and their first seqs) is joined to each
     event by a key derived on both sides, which gives the lists an exchange of
     their own under the join, so that AQE can split a user with many events
     across tasks.  The list at ``seq`` is the prefix of entries first
     seen at or before ``seq``.
     """
-    pairs = first_block_events(blocks)
+    if pairs is None:
+        pairs = first_block_events(blocks)
+    else:
+        pairs = pairs.join(blocks.select("source_user_id").distinct(), "source_user_id", "left_semi")
     lists = pairs.groupBy("source_user_id").agg(
         F.array_sort(F.collect_list(F.struct("first_seq", "target_user_id"))).alias("_entries")
     )
@@ -104,20 +113,26 @@ def block_list_history(blocks: DataFrame) -> DataFrame:
     )
 
 
-def word_list_history(words: DataFrame, first_words: DataFrame | None = None) -> DataFrame:
+def word_list_history(
+    words: DataFrame, first_words: DataFrame | None = None, events_per_range: int = EVENTS_PER_RANGE
+) -> DataFrame:
     """For every word event, the whole dictionary right after it.
 
-    ``first_words`` defaults to the first-seen table of ``words``.  The
-    dictionary is a single row joined to every event; no broadcast is
-    forced, so Spark broadcasts it only when its measured size allows and
-    otherwise pairs partitions, and the events never move.
+    ``first_words`` defaults to the first-seen table of ``words``.  Events are
+    dealt over ranges of ``seq``, and each range meets only the words first seen
+    up to its end.  The lists are shuffled to their ranges, never broadcast.
     """
     if first_words is None:
         first_words = first_word_events(words)
-    entries = dictionary_entries(first_words)
-    known = F.size(F.filter("entries", lambda e: e["first_seq"] <= F.col("seq")))
-    return words.select("seq").crossJoin(entries).select(
-        "seq", F.transform(F.slice("entries", 1, known), lambda e: e["word"]).alias("words")
+    events = in_ranges(words.select("seq"), "seq", events_per_range)
+    ends = events.groupBy("_range").agg(F.max("seq").alias("_end"))  # a row per range
+    known = first_words.join(F.broadcast(ends), F.col("first_seq") <= F.col("_end"))
+    lists = known.groupBy(F.col("_range").alias("_list")).agg(
+        F.array_sort(F.collect_list(F.struct("first_seq", "word"))).alias("entries")
+    )
+    seen = F.size(F.filter("entries", lambda e: e["first_seq"] <= F.col("seq")))
+    return events.join(lists.hint("merge"), F.col("_range") == F.col("_list")).select(
+        "seq", F.transform(F.slice("entries", 1, seen), lambda e: e["word"]).alias("words")
     )
 
 

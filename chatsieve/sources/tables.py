@@ -9,7 +9,9 @@ Two layouts, both plain parquet folders on any Hadoop file system:
 * A **batch-appended table** (``<path>/batch=NNNNNNNNNN/attempt=<id>/``) gets
   one folder per logical batch.  A batch whose write already committed is
   skipped, so retrying a batch (after a task, job or driver failure) adds no
-  duplicates; an attempt that died half-way is never read.
+  duplicates; an attempt that died half-way is never read.  A batch is changed
+  only by :func:`remove_from_batches`, whose attempts (``attempt=r...``) take the
+  place of earlier ones.
 
 Only metadata (listing, existence checks) runs on the driver.
 """
@@ -18,11 +20,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _MARKER = "_COMMITTED"
+_REWRITE = re.compile(r"/attempt=r(\d+)-[^/]+$")
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -83,13 +88,15 @@ def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
 # --- committed folders -----------------------------------------------------
 
 def _committed(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
-    """Committed attempt folder per ``kind=N``; the first committed attempt wins."""
+    """Committed attempt folder per ``kind=N``: the last rewrite, or else the first attempt."""
     pattern = re.compile(kind + r"=(\d+)/attempt=([^/]+)$")
     out: dict[int, str] = {}
     for marker in glob(spark, f"{path.rstrip('/')}/{kind}=*/attempt=*/{_MARKER}"):
         folder = marker[: -len(_MARKER) - 1]
         m = pattern.search(folder)
-        if m:
+        if m and m.group(2).startswith("r"):  # sorts behind the hexadecimal names of first attempts
+            out[int(m.group(1))] = folder
+        elif m:
             out.setdefault(int(m.group(1)), folder)
     return out
 
@@ -184,3 +191,34 @@ def read_batches(
     if not folders:
         return _empty(spark, schema)
     return spark.read.schema(schema).parquet(*folders)
+
+
+def remove_from_batches(spark: SparkSession, path: str, mark: Callable[[DataFrame], DataFrame]) -> int:
+    """Remove rows from a batch-appended table; returns how many batches changed.
+
+    ``mark`` adds a column ``_gone``, true for the rows to remove.  Only batches
+    with such rows are written anew, all in one job, and readers take the new
+    form of a batch once its marker is there.  Nothing is deleted.
+    """
+    found = committed_batches(spark, path)
+    if not found:
+        return 0
+    batch = F.regexp_extract(F.input_file_name(), r"batch=(\d+)/attempt=", 1)
+
+    def rows(batches: list[int]) -> DataFrame:
+        return mark(spark.read.parquet(*(found[b] for b in batches)).withColumn("batch", batch))
+
+    changed = sorted(int(r["batch"]) for r in rows(list(found)).where("_gone").select("batch").distinct().collect())
+    if not changed:
+        return 0
+    revision = 1 + max(int(m.group(1)) if (m := _REWRITE.search(f)) else 0 for f in found.values())
+    attempt = f"r{revision:010d}-{uuid.uuid4().hex}"
+    left = rows(changed).where("not _gone").drop("_gone").withColumn("attempt", F.lit(attempt))
+    left.write.mode("append").partitionBy("batch", "attempt").parquet(path)
+    empty = _empty(spark, left.drop("batch", "attempt").schema)
+    for b in changed:
+        folder = f"{path.rstrip('/')}/batch={b:010d}/attempt={attempt}"
+        if not exists(spark, folder):  # no row is left
+            empty.write.parquet(folder)
+        write_text(spark, f"{folder}/{_MARKER}", "")
+    return len(changed)

@@ -1,9 +1,8 @@
 """Stateful streaming agents for the rule topics and the blocking filter.
 
-* :class:`BlockListAgent` keeps each user's block list as keyed state
-  (``applyInPandasWithState`` grouped by the blocking user) and emits the
-  list after every block event.  The current lists are the latest emitted
-  list of each user.
+* :class:`BlockListAgent` keeps who blocked whom as one row per pair and emits a
+  user's list after every block event.  A batch adds only its new pairs, and
+  only the lists of its own users are put together.
 * :class:`BlockFilterStream` removes live messages whose recipient already
   blocked the sender.  Each micro-batch adds the first block of each of its
   pairs to a durable table and joins its messages with that table by pair, so
@@ -11,34 +10,28 @@
   very many of them.
 * :class:`WordDictionaryAgent` keeps the dictionary in a durable first-seen
   word table merged per micro-batch, and emits the dictionary after every
-  word event by slicing it per event in parallel; the dictionary is one
-  global list, so it is kept as a table rather than as one hot state key.
+  word event by slicing it per event in parallel.
 
-State never times out: rules are never withdrawn.  Groups are sorted by
-``seq`` inside each call, since Spark hands a group's rows over unordered
-and possibly in several chunks.  All sinks are exactly-once (the file sink
-or batch-id-keyed appends), and state lives in the checkpoint.
+State is a table keyed by the rule and never times out, since rules are never
+withdrawn.  Every write is keyed by its micro-batch and skipped when that batch
+already committed, so a restart neither loses nor repeats anything.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chatsieve import schemas
 from chatsieve.operators import blocking, decode, rules
 from chatsieve.plans.rule_store import RuleStore
 from chatsieve.sources import tables
-from chatsieve.streaming import state_steps
 from chatsieve.streaming.decode import quarantine_rows
 from chatsieve.streaming.worker import read_topic_stream
 
-# The state updates run on executors; ship their code with each task.
-cloudpickle.register_pickle_by_value(state_steps)
+QUARANTINED = T.StructType([T.StructField("topic", T.StringType()), *schemas.QUARANTINE.fields])
 
 BLOCK_LIST_EVENT = T.StructType(
     [
@@ -50,48 +43,42 @@ BLOCK_LIST_EVENT = T.StructType(
 
 
 class BlockListAgent:
-    """Keyed block-list state over the block topic, under ``base``."""
+    """Durable block lists over the block topic, under ``base``, with an event per block."""
 
     def __init__(self, spark: SparkSession, topic_dir: str, base: str):
         self.spark = spark
         self.topic_dir = topic_dir
         self.base = base.rstrip("/")
+        self.store = RuleStore(spark, f"{self.base}/rules")
 
-    def events_stream(self) -> DataFrame:
-        raw = read_topic_stream(self.spark, self.topic_dir, schemas.BLOCKS_TOPIC)
-        blocks = decode.decode_block_frames(raw)
-        return blocks.groupBy("source_user_id").applyInPandasWithState(
-            state_steps.block_list_step,
-            outputStructType=BLOCK_LIST_EVENT,
-            stateStructType="blocked array<bigint>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-
-    def start(self, available_now: bool = False) -> list[StreamingQuery]:
-        """Start the agent and its quarantine; both resume from checkpoints."""
-        events = self.events_stream().writeStream.format("parquet").option(
-            "checkpointLocation", f"{self.base}/checkpoint/events"
-        ).option("path", f"{self.base}/events")
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            tables.append_batch(quarantine_rows(batch, schemas.BLOCKS_TOPIC), f"{self.base}/quarantine", batch_id)
+            blocks = decode.decode_block_frames(batch)
+            self.store.merge_blocks(blocks, batch_id)
+            events = rules.block_list_history(blocks, self.store.pairs(upto=batch_id))
+            tables.append_batch(events, f"{self.base}/events", batch_id)
+        finally:
+            batch.unpersist()
+
+    def start(self, available_now: bool = False) -> StreamingQuery:
         raw = read_topic_stream(self.spark, self.topic_dir, schemas.BLOCKS_TOPIC)
-        bad = quarantine_rows(raw, schemas.BLOCKS_TOPIC).writeStream.format("parquet").option(
-            "checkpointLocation", f"{self.base}/checkpoint/quarantine"
-        ).option("path", f"{self.base}/quarantine")
+        writer = raw.writeStream.option("checkpointLocation", f"{self.base}/checkpoint").foreachBatch(self._process)
         if available_now:
-            events, bad = events.trigger(availableNow=True), bad.trigger(availableNow=True)
-        return [events.start(), bad.start()]
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
 
     def events(self) -> DataFrame:
         """Every emitted list: one row per decoded block event."""
-        return self.spark.read.schema(BLOCK_LIST_EVENT).parquet(f"{self.base}/events")
+        return tables.read_batches(self.spark, f"{self.base}/events", BLOCK_LIST_EVENT)
 
     def lists(self) -> DataFrame:
-        """Current list of each user: the latest emitted one.
+        """The current list of each user."""
+        return rules.block_lists(self.store.pairs())
 
-        ``max_by`` is aggregated partially on each task, so a user with many
-        events is reduced before the shuffle.
-        """
-        return self.events().groupBy("source_user_id").agg(F.max_by("blocked", "seq").alias("blocked"))
+    def quarantined(self) -> DataFrame:
+        return tables.read_batches(self.spark, f"{self.base}/quarantine", QUARANTINED)
 
 
 class BlockFilterStream:
@@ -165,5 +152,4 @@ class WordDictionaryAgent:
         return tables.read_batches(self.spark, f"{self.base}/events", WORD_LIST_EVENT)
 
     def quarantined(self) -> DataFrame:
-        schema = T.StructType([T.StructField("topic", T.StringType()), *schemas.QUARANTINE.fields])
-        return tables.read_batches(self.spark, f"{self.base}/quarantine", schema)
+        return tables.read_batches(self.spark, f"{self.base}/quarantine", QUARANTINED)

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from chatsieve.operators import rules
 from chatsieve import schemas
 from chatsieve.operators.encode import export_word_rules
 from chatsieve.operators.ordering import in_ranges, numbered
@@ -46,3 +47,16 @@ def test_one_odd_file_among_many_is_refused(spark, data_dir, tmp_path, change):
     odd.coalesce(1).write.mode("append").parquet(path)
     with pytest.raises(archives.SchemaMismatch):
         archives.read_messages(spark, str(tmp_path))
+
+
+def test_dictionary_history_over_ranges(spark):
+    """Made-up words, some repeated, and several with the same seq."""
+    events = [(1, "b"), (2, "a"), (2, "c"), (3, "b"), (5, "d"), (8, "a"), (9, "e"), (9, "e")]
+    words = spark.createDataFrame(events, "seq long, word string")
+    known = {w: min(s for s, v in events if v == w) for _, w in events}
+    want = sorted((s, sorted((w for w in known if known[w] <= s), key=lambda w: (known[w], w))) for s, _ in events)
+    for size in (2, 3, 100):
+        history = rules.word_list_history(words, events_per_range=size)
+        assert sorted((r.seq, r.words) for r in history.collect()) == want
+        plan = history._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "CartesianProduct" not in plan

@@ -6,6 +6,7 @@ import collections
 import struct
 
 import pytest
+from pyspark.sql.types import StructType
 
 from chatsieve import jobs, schemas
 from chatsieve.functions.frames import message_frame
@@ -13,6 +14,7 @@ from chatsieve.operators import decode
 from chatsieve.plans import export, rule_store
 from chatsieve.session import run_dir
 from chatsieve.sources import archives, tables
+from chatsieve.streaming.worker import ModerationWorker
 from tests.conftest import envelopes
 
 
@@ -93,6 +95,39 @@ def test_erasure_clears_archives_and_derived_tables_once(spark, folder):
     assert tables.read_latest(spark, pairs).count() == 0
 
 
+def test_erasure_clears_the_batches_of_a_worker(spark):
+    mine = archive(
+        spark,
+        [(2, frame(1, 10, 20, b"s", b"plum")), (5, frame(2, 11, 20, b"s", b"x")), (6, frame(3, 10, 21, b"\xff", b"x")), (7, frame(4, 11, 22, b"s", b"x"))],
+        [(4, struct.pack(">2I", 22, 10)), (8, struct.pack(">2I", 20, 12))],
+        [(3, b"plum"), (9, b"\xff")],
+    )
+    base = run_dir(spark, "test-worker")
+    dirs = {t: f"{mine}/{t}-in" for t in schemas.ARCHIVE_TABLES}
+    for first, last in ((0, 4), (5, 99)):
+        for t, d in dirs.items():
+            archives.read_archive(spark, mine, t).where(f"seq between {first} and {last}").write.mode("append").parquet(d)
+        worker = ModerationWorker(spark, dirs, base)
+        worker.start(available_now=True).awaitTermination()
+    hits = sorted(worker.word_hits().collect())
+    audit = f"{base}/audit"
+    tables.append_batch(spark.createDataFrame([(2, "a"), (7, "b")], "seq long, received string"), audit, 0)
+    paths = worker.paths
+    derived = (paths.moderated, paths.published, paths.quarantine, paths.recipient_counts, f"{paths.rules}/block_pairs", audit)
+    for _ in range(2):
+        jobs.erase_users(spark, mine, [10, 20], mine, derived=derived)
+        assert [r.seq for r in worker.moderated().collect()] == [7]
+        assert [r.seq for r in worker.published().collect()] == [7]
+        assert [(r.topic, r.seq) for r in worker.quarantined().collect()] == [(schemas.WORDS_TOPIC, 9)]
+        assert [r.recipient_id for r in worker.recipient_counts().orderBy("recipient_id").collect()] == [22]
+        assert rule_store.RuleStore(spark, paths.rules).pairs().count() == 0
+        assert [r.seq for r in tables.read_batches(spark, audit, StructType.fromDDL("seq long")).collect()] == [7]
+        assert len(tables.glob(spark, f"{paths.moderated}/batch=*/attempt=r*")) == 2
+    assert sorted(worker.word_hits().collect()) == hits
+    with pytest.raises(ValueError):
+        jobs.erase_users(spark, mine, [10], mine, derived=(paths.word_hits,))
+
+
 def test_compacted_archives_take_the_place_of_the_originals(spark, folder):
     mine = archive(spark, [(1, b"x"), (1, b"x"), (2, b"x")], [(3, None), (3, None)], [])
     assert jobs.topic_envelopes(spark, mine).count() == 5

@@ -93,7 +93,7 @@ def test_block_filter_and_agents(spark, archive_dir):
         f = jobs_.setdefault("f", agents.BlockFilterStream(spark, dirs, f"{base}/filter"))
         a = jobs_.setdefault("a", agents.BlockListAgent(spark, dirs[schemas.BLOCKS_TOPIC], f"{base}/agent"))
         d = jobs_.setdefault("d", stream_decode.DecodeStream(spark, dirs[schemas.MESSAGES_TOPIC], f"{base}/decode"))
-        return [f.start(available_now=True), *a.start(available_now=True), d.start(available_now=True)]
+        return [f.start(available_now=True), a.start(available_now=True), d.start(available_now=True)]
 
     _stage(spark, archive_dir, [schemas.MESSAGES_TOPIC, schemas.BLOCKS_TOPIC], run)
     assert _rows(jobs_["f"].delivered()) == _rows(jobs.drop_blocked_asof(spark, archive_dir))
