@@ -273,6 +273,36 @@ def test_classifier_on_held_out_texts(spark, judged):
     assert held.filter("predicted = quality").count() >= 0.97 * held.count()
 
 
+def test_share_of_good_texts_is_estimated_without_bad_labels():
+    rng = np.random.default_rng(1)
+    good = rng.normal(1, 1, (2000, 3))
+    for share in (0.3, 0.6, 0.9):
+        bad = rng.normal(-2, 1, (2000 - int(2000 * share), 3))
+        drawn = rng.permutation(np.vstack((rng.normal(1, 1, (int(2000 * share), 3)), bad)))
+        assert abs(quality_classifier.estimate_prior(good, drawn) - share) < 0.06
+
+
+def test_classifier_learns_from_words(spark):
+    """Made-up texts that differ in one common word only; a bad label changes nothing."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(900):
+        words = [f"w{rng.randrange(300)}" for _ in range(40)]
+        words[::4] = ["spam" if i % 5 == 0 else "tea"] * 10
+        rows.append((i, " ".join(words), int(i % 5 > 0), "x"))
+    docs = spark.createDataFrame([*rows, (None, None, 1, "x"), (7000, "", 1, "x"), (7001, "tea " * 50_000, 1, "x")], "doc_id long, text string, quality int, score string")
+    scores = []
+    for labels in (docs.filter("quality = 1"), docs):
+        scored = quality_classifier.score_quality(spark, docs.drop("quality"), labels.drop("text"), F.col("doc_id") % 2 == 0).collect()
+        assert len(scored) == 903 and all(0 <= r.score <= 1 for r in scored)
+        scores.append(sorted((r.doc_id or -1, r.score) for r in scored))
+        assert sum(r.predicted != (r.doc_id % 5 > 0) for r in scored if r.doc_id is not None and r.doc_id < 900) < 20
+    assert scores[0] == scores[1]
+    nothing = quality_classifier.score_quality(spark, docs.limit(0), docs, F.lit(True))
+    assert nothing.count() == 0
+    assert {r.score for r in quality_classifier.score_quality(spark, docs, docs.limit(0), F.lit(True)).collect()} == {0.5}
+
+
 def test_archives_convert_and_round_trip(spark, tmp_path):
     v1 = b"filedesc://a 0.0.0.0 20010203040506 text/plain 8\n1 0 Ex\n\n\n"
     page = b"HTTP/1.1 200 OK\r\nX: 1\r\n\r\nhello"
