@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from chatsieve.operators.ordering import in_ranges
 from chatsieve.schemas import FIRST_WORD
 
-#: Word events that share one copy of the dictionary in a history.
+#: Events that share one copy of a list or the dictionary in a history.
 EVENTS_PER_RANGE = 10_000
 
 
@@ -85,31 +85,37 @@ def word_list_as_of(words: DataFrame, cutoff: int) -> DataFrame:
     return word_list(first_word_events(words.where(F.col("seq") <= F.lit(cutoff))))
 
 
-def block_list_history(blocks: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def block_list_history(
+    blocks: DataFrame, pairs: DataFrame | None = None, events_per_range: int = EVENTS_PER_RANGE
+) -> DataFrame:
     """For every block event, its source user's list right after it.
 
-    ``pairs`` defaults to the first-seen table of ``blocks``; of a larger one
-    only the lists of users in ``blocks`` are put together.
-    The user's final list (targets and their first seqs) is joined to each
-    event by a key derived on both sides, which gives the lists an exchange of
-    their own under the join, so that AQE can split a user with many events
-    across tasks.  The list at ``seq`` is the prefix of entries first
-    seen at or before ``seq``.
+    ``pairs`` defaults to the first-seen table of ``blocks``; of a larger one,
+    which holds all pairs of ``blocks`` too, only the lists of users in
+    ``blocks`` are put together.  Events are dealt over ranges of ``seq``, and a
+    user's final list goes once to every range with events of that user, so that
+    many events of one user are many tasks.  The list at ``seq`` is the prefix of
+    entries first seen at or before ``seq``.
+
+    Both joins keep their left rows, which makes Spark go through those and look
+    up the list of each.  The other way round it would hold a long list times all
+    events of its user in memory.
     """
     if pairs is None:
         pairs = first_block_events(blocks)
     else:
         pairs = pairs.join(blocks.select("source_user_id").distinct(), "source_user_id", "left_semi")
-    lists = pairs.groupBy("source_user_id").agg(
-        F.array_sort(F.collect_list(F.struct("first_seq", "target_user_id"))).alias("_entries")
+    entries = F.array_sort(F.collect_list(F.struct("first_seq", "target_user_id")))
+    lists = pairs.groupBy(F.struct("source_user_id").alias("_user")).agg(entries.alias("_entries")).select(
+        "_user", F.col("_entries.first_seq").alias("_seqs"), F.col("_entries.target_user_id").alias("_targets")
     )
-    events = blocks.select("seq", "source_user_id", F.struct("source_user_id").alias("_key"))
-    joined = events.join(lists.select(F.struct("source_user_id").alias("_key"), "_entries"), "_key")
-    known = F.size(F.filter("_entries", lambda e: e["first_seq"] <= F.col("seq")))
-    return joined.select(
-        "seq",
-        "source_user_id",
-        F.transform(F.slice("_entries", 1, known), lambda e: e["target_user_id"]).alias("blocked"),
+    events = in_ranges(blocks.select("seq", "source_user_id"), "seq", events_per_range)
+    events = events.withColumn("_key", F.struct("_range", "source_user_id"))
+    places = events.select("_key", F.struct("source_user_id").alias("_user")).distinct()
+    per_range = places.join(lists, "_user", "left").select("_key", "_seqs", "_targets")
+    seen = F.size(F.filter("_seqs", lambda first: first <= F.col("seq")))
+    return events.join(per_range.hint("merge"), "_key", "left").select(
+        "seq", "source_user_id", F.slice("_targets", 1, seen).alias("blocked")
     )
 
 

@@ -44,6 +44,20 @@ def test_block_list_history_keeps_first_positions(spark):
     assert lists == {1: [3, 2]}
 
 
+def test_block_list_history_over_several_ranges_never_holds_a_users_events(spark):
+    """A list is looked up for each event; joined the other way round, one list meets all events of its user at once."""
+    rows = [(seq, seq % 2, seq * 7 % 5) for seq in range(30)]
+    b = spark.createDataFrame(rows, "seq bigint, source_user_id bigint, target_user_id bigint")
+    history = rules.block_list_history(b, events_per_range=4)
+    want, lists = {}, {0: [], 1: []}
+    for seq, source, target in rows:
+        lists[source] += [target] * (target not in lists[source])
+        want[seq] = (source, list(lists[source]))
+    assert {r["seq"]: (r["source_user_id"], list(r["blocked"])) for r in history.collect()} == want
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2 and "Join Inner" not in plan
+
+
 def test_mutual_blocks_and_reverse_index(spark):
     b = spark.createDataFrame([(1, 1, 2), (2, 2, 1), (3, 3, 3), (4, 4, 1)], "seq bigint, source_user_id bigint, target_user_id bigint")
     pairs = rules.first_block_events(b)
