@@ -15,6 +15,9 @@ its hits, not the size of the dictionary.
 The dictionary is not part of the rows.  It is cut by position in its order
 into chunks of bounded size, each sent to the executors once, and the chunks
 are folded one after the other.
+
+To Spark the functions that fold are nondeterministic.  Otherwise it copies
+them into every filter on their results, and each body is masked again there.
 """
 
 from __future__ import annotations
@@ -97,6 +100,15 @@ class Folder:
                 hits.append(word)
         return text, hits
 
+    def fold_both(self, text: str, seq: int) -> tuple[str, str]:
+        """The text masked by the words first seen before ``seq``, and by all words, which start with those."""
+        asof = None
+        for i in self.steps(text, seq, None):
+            word, first_seq, _ = self.entries[i]
+            if asof is None and first_seq >= seq:
+                asof = text
+            text = text.replace(word, self.masks[i])
+        return text if asof is None else asof, text
 
     def changes(self, text: str, seq: int, applies: Applies | None) -> bool:
         """Whether folding would change the text; the first word that occurs decides."""
@@ -134,7 +146,24 @@ def _folded(chunk: Broadcast[list[Entry]], asof: bool | Applies) -> Callable[...
         rows = [(None, None) if b is None else folder.fold(b, s, applies) for b, s in zip(bodies, seqs)]
         return pd.DataFrame(rows, columns=["text", "hits"])
 
-    return fold
+    return fold.asNondeterministic()
+
+
+def _folded_twice(chunk: Broadcast[list[Entry]]) -> Callable[..., Column]:
+    """A function of two bodies and seq that masks the first as of seq and the second by all words; null bodies stay null."""
+    number = chunk._jbroadcast.id()
+
+    @F.pandas_udf("asof string, final string")
+    def fold(asof: pd.Series, final: pd.Series, seqs: pd.Series) -> pd.DataFrame:
+        folder, rows = _folder(chunk, number), []
+        for a, f, seq in zip(asof, final, seqs):
+            if a is not None and a == f:
+                rows.append(folder.fold_both(a, seq))
+            else:
+                rows.append((a and folder.fold(a, seq, _earlier)[0], f and folder.fold(f, seq, None)[0]))
+        return pd.DataFrame(rows, columns=["asof", "final"])
+
+    return fold.asNondeterministic()
 
 
 def _changing(chunk: Broadcast[list[Entry]], asof: bool | Applies) -> Callable[..., Column]:
@@ -146,7 +175,7 @@ def _changing(chunk: Broadcast[list[Entry]], asof: bool | Applies) -> Callable[.
         folder = _folder(chunk, number)
         return pd.Series([b is not None and folder.changes(b, s, applies) for b, s in zip(bodies, seqs)], dtype=bool)
 
-    return changing
+    return changing.asNondeterministic()
 
 
 def _fold_all(messages: DataFrame, dictionary: Dictionary, asof: bool | Applies, body: Column) -> DataFrame:
@@ -182,6 +211,18 @@ def mask_bodies(
     return out.select([F.col("_text").alias(c) if c == out_col else F.col(c) for c in names])
 
 
+def mask_asof_and_final(messages: DataFrame, dictionary: Dictionary, asof_when: Column, final_when: Column) -> DataFrame:
+    """Add ``asof_body`` and ``final_body``: ``body`` masked by the words first seen before the message, and by all.
+
+    Each is null where its condition does not hold.  One pass gives both.
+    """
+    out = messages.withColumn("asof_body", F.when(asof_when, F.col("body"))).withColumn("final_body", F.when(final_when, F.col("body")))
+    for chunk in dictionary.chunks:
+        out = out.withColumn("_done", _folded_twice(chunk)("asof_body", "final_body", "seq"))
+        out = out.withColumns({"asof_body": F.col("_done.asof"), "final_body": F.col("_done.final")}).drop("_done")
+    return out
+
+
 def mask_with_hits(messages: DataFrame, dictionary: Dictionary, asof: bool | Applies) -> DataFrame:
     """Mask ``body`` and add ``hits``: the words whose step changed it."""
     out = _fold_all(messages, dictionary, asof, F.col("body"))

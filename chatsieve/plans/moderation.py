@@ -106,19 +106,15 @@ def remoderation_diff(messages: DataFrame, blocks: DataFrame, words: DataFrame)
     Both outcomes come from one pass over the messages: the pair table is
     joined once, so no join on the (non-unique) message rows is needed.  The
     words that apply as of a message are a prefix of the whole dictionary
-    (both are in first-seq order), and a message delivered under final rules
-    is also delivered as of its arrival; so the final body continues the
-    as-of fold with the remaining words only, and each word is applied once.
+    (both are in first-seq order), so the final body continues the as-of fold
+    with the remaining words only, and each word is applied once.
     """
     pairs = rules.first_block_events(blocks)
     dictionary = masking.checked_dictionary(rules.first_word_events(words))
     status = blocking.with_block_status(messages, pairs, asof=False)
     asof_blocked = F.col("blocked_since").isNotNull() & (F.col("blocked_since") < F.col("seq"))
     final_blocked = F.col("blocked_since").isNotNull()
-    both = masking.mask_bodies(status, dictionary, asof=True, only_when=~asof_blocked, out_col="asof_body")
-    both = masking.mask_bodies(
-        both, dictionary, asof=_arrived_later, only_when=~final_blocked, body_col="asof_body", out_col="final_body"
-    )
+    both = masking.mask_asof_and_final(status, dictionary, ~asof_blocked, ~final_blocked)
     out = both.select(
         "seq",
         _status(asof_blocked).alias("asof_status"),
@@ -131,11 +127,6 @@ def remoderation_diff(messages: DataFrame, blocks: DataFrame, words: DataFrame)
     )
 
 
-def _arrived_later(first_seq, _, seq):
-    """Dictionary words first seen at or after the current message."""
-    return first_seq >= seq
-
-
 def _status(blocked):
     return F.when(blocked, F.lit("dropped")).otherwise(F.lit("delivered"))
 

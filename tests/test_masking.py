@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chatsieve.operators import masking, rules
 
@@ -57,6 +58,18 @@ def test_chunked_dictionary_gives_the_same_result(spark, monkeypatch):
     assert masking.mask_bodies(messages, dictionary, asof=False).first()["body"] == want
 
 
+def test_one_pass_gives_the_bodies_of_then_and_now(spark, monkeypatch):
+    messages = spark.createDataFrame([(s, b) for s in (1, 3, 5) for b in ("abc ab", "*bc", "", None)], "seq bigint, body string")
+    words = spark.createDataFrame([("bc", 2), ("ab", 2), ("a*", 4), ("c", 4)], "word string, first_seq bigint")
+    for size in (100, 1):
+        monkeypatch.setattr(masking, "MAX_CHUNK_WORDS", size)
+        dictionary = masking.checked_dictionary(words)
+        both = masking.mask_asof_and_final(messages, dictionary, F.col("seq") > 1, F.col("seq") > 3).collect()
+        for column, asof, after in (("asof_body", True, 1), ("final_body", False, 3)):
+            alone = masking.mask_bodies(messages, dictionary, asof, only_when=F.col("seq") > after).collect()
+            assert [r[column] for r in both] == [r["body"] for r in alone]
+
+
 def test_only_words_whose_longest_part_occurs_are_tried():
     words = ["a*cd", "***", "cd", "*x", "b"]
     folder = masking.Folder([(w, i, None) for i, w in enumerate(words)])

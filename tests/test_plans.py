@@ -34,6 +34,11 @@ def test_only_masking_leaves_the_jvm(spark, archive_dir, query):
     assert plan.count("ArrowEvalPython") == steps
 
 
+@pytest.mark.parametrize("query", [jobs.remoderation_diff])
+def test_filters_on_masked_text_do_not_mask_again(spark, archive_dir, query):
+    assert _plan(query(spark, archive_dir)).count("ArrowEvalPython") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, archive_dir):
     plan = _plan(jobs.drop_blocked_asof(spark, archive_dir))
     assert "ReadSchema: struct<seq:bigint,value:binary>" in plan
