@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import ahocorasick
 import pandas as pd
@@ -78,15 +79,16 @@ class Folder:
             part = max(word.split("*"), key=len)
             if part:  # a word of nothing but * masks itself
                 filed.setdefault(part, []).append(i)
+        self.words_of = list(filed.values())
         self.automaton = ahocorasick.Automaton()
-        for part, words in filed.items():
-            self.automaton.add_word(part, words)
+        for number, part in enumerate(filed):
+            self.automaton.add_word(part, number)
         self.automaton.make_automaton()
 
     def steps(self, text: str, seq: int, applies: Applies | None) -> Iterator[int]:
         """Numbers of the words that count for the message and may change ``text``, in order."""
-        found = {i for _, words in self.automaton.iter(text) for i in words} if len(self.automaton) else ()
-        for i in sorted(found):
+        parts = set(map(itemgetter(1), self.automaton.iter(text))) if self.words_of else ()
+        for i in sorted(i for part in parts for i in self.words_of[part]):
             if applies is None or applies(*self.entries[i][1:], seq):
                 yield i
 
@@ -95,8 +97,9 @@ class Folder:
         hits = []
         for i in self.steps(text, seq, applies):
             word = self.entries[i][0]
-            if word in text:
-                text = text.replace(word, self.masks[i])
+            masked = text.replace(word, self.masks[i])
+            if masked != text:
+                text = masked
                 hits.append(word)
         return text, hits
 

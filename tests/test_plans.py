@@ -34,7 +34,7 @@ def test_only_masking_leaves_the_jvm(spark, archive_dir, query):
     assert plan.count("ArrowEvalPython") == steps
 
 
-@pytest.mark.parametrize("query", [jobs.remoderation_diff])
+@pytest.mark.parametrize("query", [jobs.remoderation_diff, jobs.word_hit_counts])
 def test_filters_on_masked_text_do_not_mask_again(spark, archive_dir, query):
     assert _plan(query(spark, archive_dir)).count("ArrowEvalPython") == 1
 
