@@ -36,6 +36,19 @@ def decode_message_frames(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> D
     return staged.where("_text_ok").select("seq", "id", "sender_id", "recipient_id", "subject", "body", *keep)
 
 
+def decode_messages_once(envelopes: DataFrame) -> DataFrame:
+    """Envelopes of all topics with the fields of message frames, for callers that keep the result and read it often.
+
+    ``is_message`` marks the rows that :func:`decode_message_frames` would return.
+    Their ``value`` is null, so that no text is held twice; all other rows are
+    envelopes as before, whose message fields mean nothing.
+    """
+    staged = _message_stage(envelopes, ("topic",))
+    sound = F.coalesce((F.col("topic") == F.lit(MESSAGES_TOPIC)) & F.col("_text_ok"), F.lit(False))
+    marked = staged.withColumn("is_message", sound).drop("_text_ok")
+    return marked.withColumn("value", F.when(~F.col("is_message"), F.col("value")))
+
+
 def repair_message_frames(envelopes: DataFrame) -> DataFrame:
     """Messages whose subject or body is not UTF-8, each ill-formed part replaced by U+FFFD.
 

@@ -128,9 +128,12 @@ def moderate_batch(
     """
     publish = publish or (lambda frames, n: topic_folder.append_frames(frames, paths.published, n))
     store = RuleStore(spark, paths.rules, batch.schema["seq"].dataType)
-    batch = batch.persist()
+    # Every step below reads the batch again, most of them few columns of it.
+    batch = decode.decode_messages_once(batch).persist()
     try:
-        by_topic = {t: batch.where(F.col("topic") == F.lit(t)) for t in schemas.ARCHIVE_TABLES}
+        messages = batch.where("is_message").select(*schemas.MESSAGE_COLUMNS)
+        others = batch.where("not is_message").select("seq", "topic", "value")
+        by_topic = {t: others.where(F.col("topic") == F.lit(t)) for t in schemas.ARCHIVE_TABLES}
         quarantined = (
             decode.quarantine_message_frames(by_topic[schemas.MESSAGES_TOPIC]).select(F.lit(schemas.MESSAGES_TOPIC).alias("topic"), "*")
             .unionByName(decode.quarantine_block_frames(by_topic[schemas.BLOCKS_TOPIC]).select(F.lit(schemas.BLOCKS_TOPIC).alias("topic"), "*"))
@@ -142,7 +145,6 @@ def moderate_batch(
         store.merge_words(decode.decode_word_frames(by_topic[schemas.WORDS_TOPIC]), batch_id)
 
         pair_applies, word_applies = _rule_applies(order, batch_id)
-        messages = decode.decode_message_frames(by_topic[schemas.MESSAGES_TOPIC])
         pairs = store.pairs(upto=batch_id)
         # Only pairs that some message of this batch can meet take part.
         relevant = pairs.join(
@@ -161,7 +163,7 @@ def moderate_batch(
             word_rule = word_applies
         dictionary = masking.checked_dictionary(first_words)
         kept = status.where(~F.col("_blocked")).drop("_blocked")
-        masked = masking.mask_with_hits(kept.withColumn("_original", F.col("body")), dictionary, word_rule).persist()
+        masked = masking.mask_with_hits(kept, dictionary, word_rule).persist()
         try:
             delivered = masked.select(*schemas.MESSAGE_COLUMNS)
             tables.append_batch(delivered, paths.moderated, batch_id)
@@ -170,7 +172,7 @@ def moderate_batch(
             received = messages.groupBy("recipient_id").agg(F.count(F.lit(1)).alias("received"))
             deliveries = masked.groupBy("recipient_id").agg(
                 F.count(F.lit(1)).alias("delivered"),
-                F.sum(F.when(F.col("body") != F.col("_original"), 1).otherwise(0)).cast("bigint").alias("masked"),
+                F.count_if(F.size("hits") > 0).alias("masked"),
             )
             counts = received.join(deliveries, "recipient_id", "left").select(
                 "recipient_id",

@@ -42,6 +42,19 @@ def test_undecodable_message_frames_are_quarantined(spark):
     assert bad == {0: "invalid_utf8", 1: "invalid_utf8", 2: "null_value"}
 
 
+def test_a_batch_of_all_topics_keeps_each_message_once(spark):
+    """Made-up frames, some of them broken: fields for sound messages, the frame for everything else."""
+    frames = [bytes.fromhex(f"{H} 00000001 73 00000004 D09DD0B0"), bytes.fromhex(f"{H} 00000001 FF 00000000"), None, b""]
+    messages, blocks = envelopes(spark, list(enumerate(frames))), envelopes(spark, [(9, frames[0]), (10, None)], "black_list")
+    rows = decode.decode_messages_once(messages.unionByName(blocks)).collect()
+    fields = ("seq", "id", "sender_id", "recipient_id", "subject", "body")
+    sound = {tuple(r) for r in decode.decode_message_frames(messages).collect()}
+    assert {tuple(r[c] for c in fields) for r in rows if r["is_message"]} == sound and len(sound) == 2
+    assert all(r["value"] is None for r in rows if r["is_message"])
+    rest = {(r["topic"], r["seq"]): r["value"] for r in rows if not r["is_message"]}
+    assert rest == {("messages", 1): frames[1], ("messages", 2): None, ("black_list", 9): frames[0], ("black_list", 10): None}
+
+
 def test_block_and_word_frames(spark):
     blocks = envelopes(spark, [(1, bytes.fromhex("0000000100000002")), (2, bytes.fromhex("00000001")), (3, b""),
                                (4, bytes.fromhex("000000010002")), (5, None)], "black_list")
