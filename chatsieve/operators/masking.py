@@ -22,7 +22,7 @@ them into every filter on their results, and each body is masked again there.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from operator import itemgetter
 
@@ -85,21 +85,22 @@ class Folder:
             self.automaton.add_word(part, number)
         self.automaton.make_automaton()
 
-    def steps(self, text: str, seq: int, applies: Applies | None) -> Iterator[int]:
+    def steps(self, text: str, seq: int, applies: Applies | None) -> list[int]:
         """Numbers of the words that count for the message and may change ``text``, in order."""
         parts = set(map(itemgetter(1), self.automaton.iter(text))) if self.words_of else ()
-        for i in sorted(i for part in parts for i in self.words_of[part]):
-            if applies is None or applies(*self.entries[i][1:], seq):
-                yield i
+        found = sorted([i for part in parts for i in self.words_of[part]])
+        if applies is None:
+            return found
+        entries = self.entries
+        return [i for i in found if applies(entries[i][1], entries[i][2], seq)]
 
     def fold(self, text: str, seq: int, applies: Applies | None) -> tuple[str, list[str]]:
         """The masked text, and the words whose own step changed it."""
         hits = []
         for i in self.steps(text, seq, applies):
             word = self.entries[i][0]
-            masked = text.replace(word, self.masks[i])
-            if masked != text:
-                text = masked
+            if word in text:
+                text = text.replace(word, self.masks[i])
                 hits.append(word)
         return text, hits
 

@@ -129,3 +129,10 @@ def test_masked_flag_equals_a_changed_body(spark, body, events):
     messages = spark.createDataFrame([(1000, body)], "seq bigint, body string")
     flagged = masking.flag_masked(messages, dictionary, asof=False).first()["masked"]
     assert flagged == (_python_fold(body, events) != body)
+
+
+def test_steps_hold_only_words_that_count_for_the_message():
+    """In dictionary order and as a list, so that one pass finds them all; a word hidden by an earlier one is no hit."""
+    folder = masking.Folder([("bc", 1, None), ("ab", 2, None), ("d", 9, None), ("a*", 3, None)])
+    assert folder.steps("abcd", 5, masking._earlier) == [0, 1, 3]
+    assert folder.fold("abcd", 5, masking._earlier) == ("***d", ["bc", "a*"])
